@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: either wholly wrapped in double quotes (commas allowed inside, a doubled
-# quote standing for one quote) and ending at a comma or the end of the line, or any
-# run of characters up to the next comma. Each field starts at the line start or a comma.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One field after its comma: either wholly wrapped in double quotes (commas allowed
+# inside, a doubled quote standing for one quote) and ending at a comma or the end of
+# the line, or any run of characters up to the next comma. The line gets a leading
+# comma so that every match consumes its separator and none is empty.
+_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 _QUOTED = r'^"(?:[^"]|"")*"$'
 
 
 def csv_fields(line: Column) -> Column:
     """The raw fields of a line, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

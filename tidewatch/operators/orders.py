@@ -72,13 +72,13 @@ def reject_orders(records: DataFrame) -> DataFrame:
                     F.col("_reason").alias("reason")))
 
 
-def value_digest(col: Column = F.col("value")) -> Column:
+def value_digest(col: str = "value") -> Column:
     """SHA-256 of the value bytes: the identity of a message for deduplication.
 
     Grouping on the digest instead of the value keeps the shuffle to 32 bytes per
     record, however long the messages are.
     """
-    return F.unhex(F.sha2(col, 256))
+    return F.unhex(F.sha2(F.col(col), 256))
 
 
 def first_deliveries(records: DataFrame, order_col: str = "kafka_offset") -> DataFrame:

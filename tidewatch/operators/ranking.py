@@ -18,16 +18,27 @@ def top_per_group(counts: DataFrame, group: list[str], order: list[Column], k: i
             .filter(F.col(rank_col) <= k))
 
 
-def spikes(counts: DataFrame, key: str, value: str = "count", sigmas: float = 3.0) -> DataFrame:
+def spikes(counts: DataFrame, key: str, value: str = "count", sigmas: int = 3) -> DataFrame:
     """Rows whose ``value`` exceeds the key's mean plus ``sigmas`` population
     standard deviations; adds mean, stddev and z. Keys with stddev 0 give no rows.
 
+    The test itself is exact integer arithmetic on the window's n, sum and sum of
+    squares: with d = n*value - sum, a row is a spike when d > 0 and
+    d^2 > sigmas^2 * (n*sumsq - sum^2), so no rounding decides a row on the edge.
     The statistics are a window over the key: each key holds one row per time
     window, so a busy key costs as much as a quiet one.
     """
     w = Window.partitionBy(key)
-    stats = (counts.withColumn("mean", F.avg(value).over(w))
+    big = "decimal(38,0)"
+    v = F.col(value).cast(big)
+    stats = (counts.withColumn("_n", F.count("*").over(w).cast(big))
+             .withColumn("_s", F.sum(v).over(w))
+             .withColumn("_q", F.sum(v * v).over(w))
+             .withColumn("mean", F.avg(value).over(w))
              .withColumn("stddev", F.stddev_pop(value).over(w)))
-    return (stats.filter((F.col("stddev") > 0)
-                         & (F.col(value) > F.col("mean") + F.lit(sigmas) * F.col("stddev")))
-            .withColumn("z", (F.col(value) - F.col("mean")) / F.col("stddev")))
+    d = F.col("_n") * v - F.col("_s")
+    spread = F.col("_n") * F.col("_q") - F.col("_s") * F.col("_s")
+    flagged = (spread > 0) & (d > 0) & (d * d > F.lit(sigmas * sigmas).cast(big) * spread)
+    return (stats.filter(flagged)
+            .withColumn("z", (F.col(value) - F.col("mean")) / F.col("stddev"))
+            .drop("_n", "_s", "_q"))

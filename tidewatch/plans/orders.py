@@ -192,7 +192,7 @@ def merchant_top_counts(spark: SparkSession, folder: str, k: int = 10) -> DataFr
     return top.select("window", "rank", "merchant_id", "count")
 
 
-def order_count_anomalies(spark: SparkSession, folder: str, sigmas: float = 3.0) -> DataFrame:
+def order_count_anomalies(spark: SparkSession, folder: str, sigmas: int = 3) -> DataFrame:
     """Merchant minutes whose event count exceeds mean + ``sigmas`` * stddev of the
     merchant's per-minute counts."""
     events = _events(spark, folder).filter(F.col("merchant_id").isNotNull())
