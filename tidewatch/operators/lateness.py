@@ -22,14 +22,17 @@ def prior_max(events: DataFrame, *, value: str = "trade_time", partition: str =
     small table of one row per block, and rows are scanned only within their block.
     """
     blk = F.floor(F.col(order) / F.lit(block))
-    blocked = events.withColumn("_blk", blk)
-    per_block = blocked.groupBy(partition, "_blk").agg(F.max(value).alias("_bmax"))
+    in_block = Window.partitionBy(partition, "_blk")
+    inside = in_block.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    # One exchange on (partition, block) feeds both the in-block scan and the block
+    # maxima, so the input is computed once.
+    scanned = (events.withColumn("_blk", blk)
+               .withColumn("_inside", F.max(value).over(inside))
+               .withColumn("_bmax", F.max(value).over(in_block)))
+    per_block = scanned.groupBy(partition, "_blk").agg(F.max("_bmax").alias("_bmax"))
     before = Window.partitionBy(partition).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     per_block = per_block.select(partition, "_blk", F.max("_bmax").over(before).alias("_before"))
-    inside = (Window.partitionBy(partition, "_blk").orderBy(order)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    scanned = blocked.withColumn("_inside", F.max(value).over(inside))
-    joined = scanned.join(broadcast_if_small(per_block), [partition, "_blk"], "left")
+    joined = scanned.drop("_bmax").join(broadcast_if_small(per_block), [partition, "_blk"], "left")
     return (joined.withColumn(out, F.greatest("_inside", "_before"))
             .drop("_blk", "_inside", "_before"))
 

@@ -19,7 +19,7 @@ from tidewatch.tables import read_table
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "order_messages")
+    return read_table(spark, folder, "order_messages", spread=True)
 
 
 def _watch(spark: SparkSession, folder: str) -> DataFrame:

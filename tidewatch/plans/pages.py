@@ -15,7 +15,7 @@ DEFAULT_SUBJECT = "Keyword seen: Sonderprüfung"
 
 
 def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "page_snapshots")
+    return read_table(spark, folder, "page_snapshots", spread=True)
 
 
 def _watches(spark: SparkSession, folder: str) -> DataFrame:

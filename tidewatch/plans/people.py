@@ -9,7 +9,7 @@ from tidewatch.tables import read_table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "person_csv_lines")
+    return read_table(spark, folder, "person_csv_lines", spread=True)
 
 
 def person_rows_parsed(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tidewatch.tables import read_table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "socket_lines")
+    return read_table(spark, folder, "socket_lines", spread=True)
 
 
 def socket_line_tokens(spark: SparkSession, folder: str) -> DataFrame:

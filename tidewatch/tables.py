@@ -9,9 +9,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Batch read of ``<folder>/<name>.parquet``; see :func:`spread_small_input`."""
+    frame = spark.read.parquet(table_path(folder, name))
+    return spread_small_input(frame) if spread else frame
+
+
+def spread_small_input(frame: DataFrame, target: int | None = None) -> DataFrame:
+    """Give a scan with fewer splits than the session has cores one partition per core.
+
+    A large table already has many more splits than cores and is returned unchanged,
+    so no shuffle is added where the data is big; a file of one row group would
+    otherwise leave all the per-record parsing to one task. Streams are unchanged
+    (for Kafka, the source's ``minPartitions`` option splits offset ranges instead).
+    """
+    if frame.isStreaming:
+        return frame
+    target = target or frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() >= target:
+        return frame
+    return frame.repartition(target)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
