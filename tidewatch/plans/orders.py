@@ -264,3 +264,179 @@ def order_money_quantiles_approx(spark: SparkSession, folder: str,
             .agg(F.count("*").alias("n"), q.alias("_q"))
             .select("window", "bank_no", "n", F.col("_q")[0].cast("double").alias("p50"),
                     F.col("_q")[1].cast("double").alias("p95")))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -----------
+# Each constant states what the job of the same name returns; tests compare the two.
+
+ORDER_EVENTS_SQL = """
+WITH rec AS (
+  SELECT kafka_offset, kafka_partition, kafka_ts, value, try(decode(value)) AS txt
+  FROM order_messages
+), doc AS (
+  SELECT *, CASE WHEN json_valid(txt) THEN txt END AS jtxt FROM rec
+), obj AS (
+  SELECT *, json_extract_string(jtxt, '$.trade_time') AS tt FROM doc WHERE json_type(jtxt) = 'OBJECT'
+), order_events AS (
+  SELECT kafka_offset, kafka_partition, kafka_ts, value,
+         json_extract_string(jtxt, '$.id') AS id,
+         TRY_CAST(json_extract_string(jtxt, '$.money') AS DECIMAL(18,2)) AS money,
+         json_extract_string(jtxt, '$.state') AS state,
+         json_extract_string(jtxt, '$.bank_no') AS bank_no,
+         json_extract_string(jtxt, '$.agent_id') AS agent_id,
+         json_extract_string(jtxt, '$.merchant_id') AS merchant_id,
+         json_extract_string(jtxt, '$.group_id') AS group_id,
+         json_extract_string(jtxt, '$.term_type') AS term_type,
+         try_strptime(tt, '%Y-%m-%d %H:%M:%S') AS trade_time
+  FROM obj
+  WHERE regexp_full_match(coalesce(tt, ''), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(tt, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+), watched AS (
+  SELECT org_type, merchant_id FROM watch_merchants WHERE org_type = '1'
+)
+"""
+
+EVENT_COLUMNS_SQL = "id, money, state, bank_no, agent_id, merchant_id, group_id, term_type, trade_time"
+
+
+def _minute_counts_sql(source: str, dim: str, label: str) -> str:
+    return f"""
+SELECT {{'start': time_bucket(INTERVAL '1 minute', trade_time),
+         'end': time_bucket(INTERVAL '1 minute', trade_time) + INTERVAL '1 minute'}} AS "window",
+       {dim} AS "groupBy", term_type, state, count(*) AS "count", '{label}' AS "groupByType"
+FROM {source} GROUP BY ALL"""
+
+
+ORDER_EVENTS_DECODED_SQL = ORDER_EVENTS_SQL + f"""
+SELECT kafka_offset, kafka_partition, kafka_ts, {EVENT_COLUMNS_SQL} FROM order_events"""
+
+ORDER_MESSAGES_REJECTED_SQL = ORDER_EVENTS_SQL + """
+SELECT r.kafka_offset, r.kafka_partition, r.kafka_ts, r.value,
+  CASE WHEN r.value IS NULL THEN 'null_value'
+       WHEN octet_length(r.value) = 0 THEN 'empty'
+       WHEN r.jtxt IS NULL THEN 'not_json'
+       WHEN json_type(r.jtxt) <> 'OBJECT' THEN 'not_object'
+       ELSE 'bad_time' END AS reason
+FROM doc r ANTI JOIN order_events e ON r.kafka_offset = e.kafka_offset"""
+
+ORDER_EVENTS_DEDUPLICATED_SQL = ORDER_EVENTS_SQL + f"""
+SELECT kafka_offset, kafka_partition, kafka_ts, {EVENT_COLUMNS_SQL} FROM order_events
+QUALIFY row_number() OVER (PARTITION BY value ORDER BY kafka_offset) = 1"""
+
+WATCHED_MERCHANTS_SQL = "SELECT org_type, merchant_id FROM watch_merchants WHERE org_type = '1'"
+
+WATCH_LIST_DUPLICATE_MERCHANTS_SQL = """
+SELECT merchant_id, count(*) AS "rows", list(id ORDER BY id) AS ids
+FROM watch_merchants WHERE org_type = '1' AND merchant_id IS NOT NULL
+GROUP BY merchant_id HAVING count(*) >= 2"""
+
+WATCH_LIST_CURRENT_SQL = """
+WITH last AS (
+  SELECT id, op, org_type, merchant_id FROM watch_changes
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, change_id DESC) = 1
+)
+SELECT coalesce(l.id, w.id) AS id,
+       CASE WHEN l.id IS NULL THEN w.org_type ELSE l.org_type END AS org_type,
+       CASE WHEN l.id IS NULL THEN w.merchant_id ELSE l.merchant_id END AS merchant_id
+FROM watch_merchants w FULL OUTER JOIN last l ON w.id = l.id
+WHERE l.id IS NULL OR l.op <> 'delete'"""
+
+WATCHED_ORDER_EVENTS_SQL = ORDER_EVENTS_SQL + """
+SELECT e.kafka_offset, e.id, e.money, e.state, e.bank_no, e.agent_id, e.merchant_id, e.group_id,
+       e.term_type, e.trade_time, w.org_type
+FROM order_events e JOIN watched w ON e.merchant_id = w.merchant_id"""
+
+ORDER_WATCH_ENRICHMENT_SQL = ORDER_EVENTS_SQL + """
+SELECT e.kafka_offset, e.id, e.money, e.state, e.bank_no, e.agent_id, e.merchant_id, e.group_id,
+       e.term_type, e.trade_time, w.org_type, w.id AS watch_id
+FROM order_events e JOIN watch_merchants w ON e.merchant_id = w.merchant_id"""
+
+MERCHANT_ORDER_COUNTS_SQL = ORDER_EVENTS_SQL + ", pairs AS (SELECT e.* FROM order_events e JOIN watched w " \
+    "ON e.merchant_id = w.merchant_id)" + _minute_counts_sql("pairs", "merchant_id", "merchant_id")
+
+BANK_ORDER_COUNTS_SQL = ORDER_EVENTS_SQL + _minute_counts_sql("order_events", "bank_no", "bank_no")
+
+ORDER_COUNTS_BY_AGENT_SQL = ORDER_EVENTS_SQL + _minute_counts_sql("order_events", "agent_id", "agent_id")
+
+ORDER_COUNTS_BY_GROUP_SQL = ORDER_EVENTS_SQL + _minute_counts_sql("order_events", "group_id", "group_id")
+
+ORDER_COUNTS_ALL_DIMENSIONS_SQL = ORDER_EVENTS_SQL + ", pairs AS (SELECT e.* FROM order_events e JOIN watched w " \
+    "ON e.merchant_id = w.merchant_id)" + _minute_counts_sql("pairs", "merchant_id", "merchant_id") + \
+    "\nUNION ALL" + _minute_counts_sql("order_events", "bank_no", "bank_no")
+
+BANK_ORDER_COUNTS_DEDUPLICATED_SQL = ORDER_EVENTS_SQL + """, firsts AS (
+  SELECT * FROM order_events QUALIFY row_number() OVER (PARTITION BY value ORDER BY kafka_offset) = 1)""" + \
+    _minute_counts_sql("firsts", "bank_no", "bank_no")
+
+
+def _rates_sql(source: str, key: str, width: str) -> str:
+    return f"""
+SELECT {{'start': time_bucket(INTERVAL '{width}', trade_time),
+         'end': time_bucket(INTERVAL '{width}', trade_time) + INTERVAL '{width}'}} AS "window", {key},
+       CAST(count_if(coalesce(state = '1', false)) AS BIGINT) AS attempts, CAST(count_if(coalesce(state = '2', false)) AS BIGINT) AS successes,
+       CASE WHEN count_if(coalesce(state = '1', false)) = 0 THEN NULL
+            ELSE count_if(coalesce(state = '2', false))::DOUBLE / count_if(coalesce(state = '1', false)) END AS success_rate
+FROM {source} GROUP BY ALL"""
+
+
+ORDER_SUCCESS_RATES_SQL = ORDER_EVENTS_SQL + _rates_sql("order_events", "bank_no", "1 day")
+
+MERCHANT_SUCCESS_RATES_SQL = ORDER_EVENTS_SQL + ", pairs AS (SELECT e.* FROM order_events e JOIN watched w " \
+    "ON e.merchant_id = w.merchant_id)" + _rates_sql("pairs", "merchant_id", "1 minute")
+
+SUCCESS_RATE_ALERTS_SQL = "SELECT * FROM (" + MERCHANT_SUCCESS_RATES_SQL + \
+    ") WHERE attempts >= 5 AND success_rate < 0.5"
+
+ORDER_AMOUNTS_PER_BANK_SQL = ORDER_EVENTS_SQL + """
+SELECT {'start': time_bucket(INTERVAL '1 minute', trade_time),
+        'end': time_bucket(INTERVAL '1 minute', trade_time) + INTERVAL '1 minute'} AS "window", bank_no,
+       count(*) AS successes, CAST(sum(money) AS DECIMAL(28,2)) AS amount, count(money) AS priced
+FROM order_events WHERE state = '2' GROUP BY ALL"""
+
+MERCHANT_TOP_COUNTS_SQL = ORDER_EVENTS_SQL + """, counts AS (
+  SELECT {'start': time_bucket(INTERVAL '1 hour', trade_time),
+          'end': time_bucket(INTERVAL '1 hour', trade_time) + INTERVAL '1 hour'} AS "window",
+         merchant_id, count(*) AS "count"
+  FROM order_events WHERE merchant_id IN (SELECT merchant_id FROM watched) GROUP BY ALL)
+SELECT "window", CAST(row_number() OVER (PARTITION BY "window" ORDER BY "count" DESC, merchant_id) AS INTEGER) AS "rank",
+       merchant_id, "count"
+FROM counts QUALIFY "rank" <= 10"""
+
+_LATENESS_SQL = """, lagged AS (
+  SELECT *, max(trade_time) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL '30 seconds' AS watermark
+  FROM order_events)"""
+
+LATE_ORDER_EVENTS_SQL = ORDER_EVENTS_SQL + _LATENESS_SQL + """
+SELECT kafka_offset, kafka_partition, id, merchant_id, trade_time, watermark,
+       CAST(epoch(watermark) - epoch(trade_time) AS BIGINT) AS behind_seconds
+FROM lagged WHERE trade_time < watermark"""
+
+ORDER_EVENT_LATENESS_SQL = ORDER_EVENTS_SQL + _LATENESS_SQL + """
+SELECT {'start': time_bucket(INTERVAL '1 hour', trade_time),
+        'end': time_bucket(INTERVAL '1 hour', trade_time) + INTERVAL '1 hour'} AS "window",
+       count(*) AS events, CAST(count_if(trade_time < watermark) AS BIGINT) AS late_events,
+       CAST(max(floor((epoch_us(kafka_ts) - epoch_us(trade_time)) / 1000000.0)) AS BIGINT) AS max_delay_seconds,
+       CAST(count_if(floor((epoch_us(kafka_ts) - epoch_us(trade_time)) / 1000000.0) > 60) AS BIGINT) AS over_minute
+FROM lagged GROUP BY ALL"""
+
+_PAIRS_SQL = """, pairs AS (
+  SELECT a.id, a.kafka_offset AS attempt_offset, s.kafka_offset AS success_offset,
+         a.trade_time AS attempt_time, s.trade_time AS success_time, a.merchant_id,
+         CAST(epoch(s.trade_time) - epoch(a.trade_time) AS BIGINT) AS seconds
+  FROM order_events a JOIN order_events s
+    ON a.id = s.id AND a.state = '1' AND s.state = '2'
+   AND s.trade_time >= a.trade_time AND s.trade_time <= a.trade_time + INTERVAL '1 hour')"""
+
+ORDER_STATE_PAIRS_SQL = ORDER_EVENTS_SQL + _PAIRS_SQL + "\nSELECT * FROM pairs"
+
+ORDER_SUCCESS_LATENCY_SQL = ORDER_EVENTS_SQL + _PAIRS_SQL + """
+SELECT {'start': time_bucket(INTERVAL '1 hour', attempt_time),
+        'end': time_bucket(INTERVAL '1 hour', attempt_time) + INTERVAL '1 hour'} AS "window", merchant_id,
+       count(*) AS pairs, avg(seconds) AS avg_seconds, max(seconds) AS max_seconds
+FROM pairs GROUP BY ALL"""
+
+ORDER_LATEST_STATES_SQL = ORDER_EVENTS_SQL + """
+SELECT id, state, merchant_id, bank_no, money, trade_time, kafka_offset FROM order_events
+WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY trade_time DESC, kafka_offset DESC) = 1"""

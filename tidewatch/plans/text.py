@@ -40,3 +40,39 @@ def top_words_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_words_per_window_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct words per minute."""
     return words.distinct_words(_lines(spark, folder), "1 minute")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -----------
+
+TOKENS_SQL = """
+WITH tokenized AS (
+  SELECT arrived_at, connection, line,
+         CASE WHEN line = '' THEN ['']
+              WHEN rtrim(line, ' ') = '' THEN CAST([] AS VARCHAR[])
+              ELSE string_split(rtrim(line, ' '), ' ') END AS tokens
+  FROM socket_lines
+), pairs AS (
+  SELECT arrived_at, unnest(tokens) AS word FROM tokenized
+)
+"""
+
+SOCKET_LINE_TOKENS_SQL = TOKENS_SQL + "SELECT arrived_at, connection, line, tokens FROM tokenized"
+
+WORD_PAIRS_SQL = TOKENS_SQL + "SELECT arrived_at, word, CAST(1 AS INTEGER) AS n FROM pairs"
+
+WINDOW_WORD_COUNTS_SQL = TOKENS_SQL + """
+SELECT {'start': time_bucket(INTERVAL '5 seconds', arrived_at),
+        'end': time_bucket(INTERVAL '5 seconds', arrived_at) + INTERVAL '5 seconds'} AS "window",
+       word, count(*) AS "count"
+FROM pairs GROUP BY ALL"""
+
+WORD_COUNTS_TOTAL_SQL = TOKENS_SQL + 'SELECT word, count(*) AS "count" FROM pairs GROUP BY word'
+
+TOP_WORDS_PER_MINUTE_SQL = TOKENS_SQL + """, counts AS (
+  SELECT {'start': time_bucket(INTERVAL '1 minute', arrived_at),
+          'end': time_bucket(INTERVAL '1 minute', arrived_at) + INTERVAL '1 minute'} AS "window",
+         word, count(*) AS "count"
+  FROM pairs WHERE word <> '' GROUP BY ALL)
+SELECT "window", CAST(row_number() OVER (PARTITION BY "window" ORDER BY "count" DESC, word) AS INTEGER) AS "rank",
+       word, "count"
+FROM counts QUALIFY "rank" <= 3"""
