@@ -22,6 +22,12 @@ def watched_merchant_ids(watch: DataFrame, watched_type: str = WATCHED_TYPE) ->
             .select("merchant_id").distinct())
 
 
+def watch_multiplicity(watch: DataFrame, watched_type: str = WATCHED_TYPE) -> DataFrame:
+    """merchant_id -> listings: how many watched rows name each merchant."""
+    return (watched_rows(watch, watched_type).filter(F.col("merchant_id").isNotNull())
+            .groupBy("merchant_id").agg(F.count("*").alias("listings")))
+
+
 def duplicate_watched_merchants(watch: DataFrame, watched_type: str = WATCHED_TYPE) -> DataFrame:
     """Merchants on two or more watched rows: merchant_id, rows, ids (ascending)."""
     rows = watch.filter((F.col("org_type") == watched_type) & F.col("merchant_id").isNotNull())

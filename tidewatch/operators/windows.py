@@ -27,6 +27,26 @@ def count_by_dimension(events: DataFrame, dimension: str, *, time_col: str = "tr
             .withColumn("groupByType", F.lit(dimension)))
 
 
+def count_by_dimensions(events: DataFrame, weighted: dict[str, Column], *,
+                        time_col: str = "trade_time", window: str = ORDER_WINDOW) -> DataFrame:
+    """Counts for several dimensions in one pass, in the shared layout.
+
+    ``weighted`` maps each dimension column to a weight column: how many times an event
+    counts for that dimension (0 leaves it out). Each event becomes one row per
+    dimension and a single partial aggregation sums the weights, so the input is read
+    and shuffled once however many dimensions there are.
+    """
+    per_dim = F.explode(F.array(*[
+        F.struct(F.lit(dim).alias("groupByType"), F.col(dim).alias("groupBy"), w.cast("bigint").alias("w"))
+        for dim, w in weighted.items()])).alias("_d")
+    rows = (events.select(F.window(time_col, window).alias("window"), "term_type", "state", per_dim)
+            .filter(F.col("_d.w") > 0))
+    return (rows.groupBy("window", F.col("_d.groupBy").alias("groupBy"), "term_type", "state",
+                         F.col("_d.groupByType").alias("groupByType"))
+            .agg(F.sum("_d.w").alias("count"))
+            .select("window", "groupBy", "term_type", "state", "count", "groupByType"))
+
+
 def success_counts(events: DataFrame, keys: list[str | Column], *, time_col: str = "trade_time",
                    window: str = ORDER_WINDOW, attempt: Column | None = None,
                    success: Column | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import joins, orders, ranking, watchlist
 from tidewatch.operators.lateness import delay_seconds, with_watermark_lag
-from tidewatch.operators.windows import count_by_dimension, success_counts
+from tidewatch.operators.windows import count_by_dimension, count_by_dimensions, success_counts
 from tidewatch.schemas import ATTEMPT_STATE, ORDER_FIELDS, SUCCESS_STATE
 from tidewatch.tables import read_table
 
@@ -118,10 +118,17 @@ def order_counts_by_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_counts_all_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    """Watched-merchant and bank counts in one table, told apart by groupByType."""
-    events = _events(spark, folder)
-    return merchant_counts_of(events, _watch(spark, folder)).unionByName(
-        count_by_dimension(events, "bank_no"))
+    """Watched-merchant and bank counts in one table, told apart by groupByType.
+
+    One pass: each event carries how often its merchant is listed (0 when unwatched),
+    counts once for its bank and that many times for its merchant.
+    """
+    listings = joins.broadcast_if_small(watchlist.watch_multiplicity(_watch(spark, folder)))
+    events = _events(spark, folder).join(listings, "merchant_id", "left")
+    return count_by_dimensions(events, {
+        "merchant_id": F.coalesce(F.col("listings"), F.lit(0)),
+        "bank_no": F.lit(1),
+    })
 
 
 def bank_order_counts_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
