@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, *,
                  starting_offsets: str = "latest", fail_on_data_loss: bool = False,
-                 max_offsets_per_trigger: int | None = None,
+                 max_offsets_per_trigger: int | None = None, min_partitions: int | None = None,
                  options: dict[str, str] | None = None) -> DataFrame:
-    """Stream of one topic's records. Offsets resume from the query's checkpoint."""
+    """Stream of one topic's records. Offsets resume from the query's checkpoint.
+
+    ``min_partitions`` splits large offset ranges of a few topic partitions over more
+    tasks, so the per-record decoding is not bound to the topic's partition count.
+    """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic)
@@ -23,6 +27,8 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, *,
               .option("failOnDataLoss", str(fail_on_data_loss).lower()))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return as_records(reader.load())
