@@ -15,6 +15,8 @@ def tup(row):
             v = (v["start"], v["end"])
         elif isinstance(v, bytearray):
             v = bytes(v)
+        elif isinstance(v, list):
+            v = tuple(v)
         elif isinstance(v, float):
             v = round(v, 9)
         out.append(v)

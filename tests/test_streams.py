@@ -221,3 +221,89 @@ def test_stream_dedup_drops_copies(spark, scratch):
     from tidewatch.streaming.sinks import parquet_append
     run_until_done(parquet_append(deduped, out, os.path.join(scratch, "ck"), AVAILABLE_NOW))
     assert sorted(r["kafka_offset"] for r in spark.read.parquet(out).collect()) == [0, 1]
+
+
+class CsvFolder:
+    """A folder a test drops CSV text files into, one file per micro-batch."""
+
+    def __init__(self, root):
+        self.path = os.path.join(root, "csv")
+        os.makedirs(self.path)
+        self.n = 0
+
+    def add(self, lines):
+        target = os.path.join(self.path, f"people-{self.n:04d}.csv")
+        with open(target + ".tmp", "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+        os.rename(target + ".tmp", target)
+        stamp = time.time() - 1000 + self.n
+        os.utime(target, (stamp, stamp))
+        self.n += 1
+
+
+def _csv_stream(spark, folder):
+    from tidewatch.sources.files import line_files_stream
+    return line_files_stream(spark, folder, max_files_per_trigger=1)
+
+
+def test_person_files_read_once_across_restarts(spark, scratch):
+    folder = CsvFolder(scratch)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    # Invented person lines for the test.
+    folder.add(["ann,21,2026-06-01 00:00:00", '"smith, jo",30,2026-06-01 00:01:00'])
+    run_until_done(streams.person_rows_writer(_csv_stream(spark, folder.path), out, ck, trigger=AVAILABLE_NOW))
+    folder.add(["bo,x,2026-06-01 00:02:00", "cy,40,bad"])
+    run_until_done(streams.person_rows_writer(_csv_stream(spark, folder.path), out, ck, trigger=AVAILABLE_NOW))
+    run_until_done(streams.person_rows_writer(_csv_stream(spark, folder.path), out, ck, trigger=AVAILABLE_NOW))
+    got = sorted((r["file_name"], r["name"], r["age"]) for r in spark.read.parquet(out).collect())
+    assert got == [("people-0000.csv", "ann", 21), ("people-0000.csv", "smith, jo", 30),
+                   ("people-0001.csv", "bo", None), ("people-0001.csv", "cy", 40)]
+
+
+def test_name_counts_run_side_by_side(spark, scratch):
+    from tidewatch.streaming.runners import start_all
+    folder = CsvFolder(scratch)
+    folder.add(["ann,21,2026-06-01 00:00:00", "ann,20,2026-06-01 00:09:59", "bo,,2026-06-01 00:01:00"])
+    folder.add(["ann,30,2026-06-01 00:10:00", "bo,x,2026-06-01 00:02:00", "cy,40,bad"])
+    out = os.path.join(scratch, "out")
+    writers = streams.name_counts_side_by_side(_csv_stream(spark, folder.path), _csv_stream(spark, folder.path),
+                                               out, AVAILABLE_NOW)
+    for q in start_all(writers).values():
+        q.awaitTermination()
+        assert q.exception() is None
+
+    def final(path):
+        frame = spark.read.parquet(path)
+        last = frame.agg(F.max("batch_id")).first()[0]
+        return sorted((r["window"]["start"].strftime("%H:%M"), r["name"], r["count"])
+                      for r in frame.filter(F.col("batch_id") == last).collect())
+    assert final(f"{out}/name_window_counts") == [("00:00", "ann", 2), ("00:00", "bo", 2), ("00:10", "ann", 1)]
+    assert final(f"{out}/name_window_counts_filtered") == [("00:00", "ann", 1), ("00:10", "ann", 1)]
+
+
+def test_arrival_stamped_word_counts(spark, scratch):
+    folder = CsvFolder(scratch)
+    folder.add(["alpha Alpha alpha", "", "  "])
+    out = os.path.join(scratch, "out")
+    from tidewatch.sources.files import line_files_stream
+    lines = line_files_stream(spark, folder.path)
+    run_until_done(streams.arrival_word_counts_writer(lines, out, os.path.join(scratch, "ck"),
+                                                      trigger=AVAILABLE_NOW))
+    got = Counter()
+    for r in spark.read.parquet(out).collect():
+        got[r["word"]] += r["count"]
+    assert got == Counter({"alpha": 2, "Alpha": 1, "": 1})
+
+
+def test_page_alerts_and_console(spark, small, scratch):
+    snaps = spark.read.parquet(f"{small}/page_snapshots.parquet")
+    feed = FileFeed(spark, ",".join(f"{f.name} {f.dataType.simpleString()}" for f in snaps.schema), scratch)
+    feed.add(snaps)
+    out = os.path.join(scratch, "out")
+    run_until_done(streams.page_alerts_writer(feed.stream(), "Sonderprüfung", "s@x.example", ["r@x.example"],
+                                              "Betreff", out, os.path.join(scratch, "ck"), AVAILABLE_NOW))
+    want = page_jobs.page_keyword_alerts(spark, small, "Sonderprüfung", "s@x.example", ["r@x.example"], "Betreff")
+    assert bag(spark.read.parquet(out)) == bag(want)
+    from tidewatch.streaming.sinks import console
+    run_until_done(console(feed.stream().select("snapshot_id"), os.path.join(scratch, "ck2"),
+                           num_rows=5, trigger=AVAILABLE_NOW))
