@@ -159,14 +159,16 @@ def test_top_counts_and_anomalies(spark, folder):
     for e in evs:
         if e["merchant_id"] is not None:
             per_m[e["merchant_id"]][brute.bucket(e["trade_time"], 60)] += 1
+    from fractions import Fraction
     want = []
     for m, cnt in per_m.items():
         vals = list(cnt.values())
-        mean = sum(vals) / len(vals)
-        sd = (sum((v - mean) ** 2 for v in vals) / len(vals)) ** 0.5
+        mean = Fraction(sum(vals), len(vals))
+        var = sum((v - mean) ** 2 for v in vals) / len(vals)
         for w, n in cnt.items():
-            if sd > 0 and n > mean + 3 * sd:
-                want.append((m, w, n, mean, sd, (n - mean) / sd))
+            if var > 0 and n > mean and (n - mean) ** 2 > 9 * var:
+                sd = float(var) ** 0.5
+                want.append((m, w, n, float(mean), sd, (n - float(mean)) / sd))
     got = orders.order_count_anomalies(spark, folder).collect()
     assert {(r[0], tup([r[1]])[0], r[2]) for r in got} == {(m, w, n) for m, w, n, *_ in want}
     by_key = {(m, w): (mean, sd, z) for m, w, n, mean, sd, z in want}
