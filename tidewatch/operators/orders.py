@@ -85,9 +85,9 @@ def first_deliveries(records: DataFrame, order_col: str = "kafka_offset") -> Dat
     """Keep, per distinct value, only the record with the smallest ``order_col``.
 
     A partial (map-side) ``min_by`` per digest, so a message redelivered many times
-    collapses before the shuffle.
+    collapses before the shuffle; the value bytes themselves do not travel.
     """
-    cols = [c for c in records.columns]
+    cols = [c for c in records.columns if c != "value"]
     best = (records.withColumn("_digest", value_digest())
             .groupBy("_digest")
             .agg(F.min_by(F.struct(*cols), F.col(order_col)).alias("_r")))
@@ -114,12 +114,14 @@ def deduplicated_orders(records: DataFrame) -> DataFrame:
 
 def unknown_order_fields(records: DataFrame, known: list[str] = ORDER_FIELDS) -> DataFrame:
     """Top-level field names outside ``known`` in records whose value is a JSON
-    object, whatever their trade time: field, records, first_offset, last_offset."""
-    parsed = _parsed_orders(records)
-    objects = parsed.filter(F.col("_reason").isNull() | (F.col("_reason") == "bad_time"))
-    keys = F.array_distinct(F.json_object_keys(F.col("value").cast("string")))
+    object, whatever their trade time: field, records, first_offset, last_offset.
+
+    The key list is read in one parse; it is null for anything but a JSON object.
+    """
+    text = F.col("value").cast("string")
+    keys = F.when(is_utf8(F.col("value")), F.array_distinct(F.json_object_keys(text)))
     known_arr = F.array(*[F.lit(k) for k in known])
-    fields = objects.select("kafka_offset", F.explode(F.array_except(keys, known_arr)).alias("field"))
+    fields = records.select("kafka_offset", F.explode(F.array_except(keys, known_arr)).alias("field"))
     return (fields.groupBy("field")
             .agg(F.count("*").alias("records"),
                  F.min("kafka_offset").alias("first_offset"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.codecs import utf8_text
 from tidewatch.operators.joins import broadcast_if_small
+from tidewatch.session import materialize
 
 
 def decode_pages(snapshots: DataFrame) -> DataFrame:
@@ -59,15 +60,39 @@ def watch_alerts(snapshots: DataFrame, watches: DataFrame) -> DataFrame:
                         "subject", F.col("url").alias("body"))
 
 
+def previous_in_order(rows: DataFrame, key: str, order: list[str], value: str, time_col: str,
+                      block_seconds: int = 86_400, out: str = "_prev") -> DataFrame:
+    """Add ``out``: ``value`` of the previous row of the same ``key`` under ``order``
+    (null for the first).
+
+    Rows are cut into time blocks per key: a lag runs within each block, and the first
+    row of a block takes the last value of the key's previous non-empty block from a
+    table of one row per block. No task holds all rows of a key, however long it runs.
+    """
+    blocked = rows.withColumn("_blk", F.floor(F.unix_seconds(time_col) / F.lit(block_seconds)))
+    inside = Window.partitionBy(key, "_blk").orderBy(*order)
+    scanned = (blocked.withColumn("_lag", F.lag(value).over(inside))
+               .withColumn("_pos", F.row_number().over(inside)))
+    last = (blocked.groupBy(key, "_blk")
+            .agg(F.max_by(F.col(value), F.struct(*order)).alias("_last")))
+    before = Window.partitionBy(key).orderBy("_blk")
+    last = last.select(key, "_blk", F.lag("_last").over(before).alias("_before"))
+    joined = scanned.join(broadcast_if_small(last), [key, "_blk"], "left")
+    prev = F.when(F.col("_pos") == 1, F.col("_before")).otherwise(F.col("_lag"))
+    return joined.withColumn(out, prev).drop("_blk", "_lag", "_pos", "_before")
+
+
 def keyword_transitions(snapshots: DataFrame, watches: DataFrame) -> DataFrame:
     """Snapshots that match while the previous snapshot of the url did not (or that
-    match and are the first): watch_id, snapshot_id, url, fetched_at, keyword."""
-    pairs = watched_snapshots(snapshots, watches).select(
-        "watch_id", "snapshot_id", "url", "fetched_at", "keyword", "matched")
-    w = Window.partitionBy("watch_id").orderBy("fetched_at", "snapshot_id")
-    prev = F.lag("matched").over(w)
-    return (pairs.withColumn("_prev", prev)
-            .filter(F.col("matched") & ~F.coalesce(F.col("_prev"), F.lit(False)))
+    match and are the first): watch_id, snapshot_id, url, fetched_at, keyword.
+
+    The bodies are scanned once: the keyword test's small result is materialized
+    before the ordered scan reads it twice.
+    """
+    pairs = materialize(watched_snapshots(snapshots, watches).select(
+        "watch_id", "snapshot_id", "url", "fetched_at", "keyword", "matched"))
+    ordered = previous_in_order(pairs, "watch_id", ["fetched_at", "snapshot_id"], "matched", "fetched_at")
+    return (ordered.filter(F.col("matched") & ~F.coalesce(F.col("_prev"), F.lit(False)))
             .select("watch_id", "snapshot_id", "url", "fetched_at", "keyword"))
 
 

@@ -54,3 +54,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(frame):
+    """Write ``frame`` once to the shared checkpoint folder and read it back from there.
+
+    For a small projection of an expensive input that a job uses in two branches
+    (a self-join, a scan joined with its own summary): the input is computed once,
+    and the lineage is cut, so a lost executor recomputes from the written rows.
+    """
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint(eager=True)
