@@ -176,3 +176,15 @@ def test_previous_in_order_across_blocks(spark):
     for block in (1, 10, 100, 86400):
         got = {(r["k"], r["id"]): r["_prev"] for r in previous_in_order(df, "k", ["t", "id"], "v", "t", block).collect()}
         assert got == want
+
+
+def test_log_level_counts(spark, folder):
+    import re
+    pattern = re.compile(r"^ *\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} (\S+) \[([^\]]*)\]")
+    want = Counter()
+    for r in brute.rows(folder, "log_records"):
+        text_ = brute.utf8(r["value"])
+        m = pattern.match(text_) if text_ is not None else None
+        key = (m.group(2), m.group(1).upper()) if m else (None, None)
+        want[(brute.bucket(r["kafka_ts"], 60), *key)] += 1
+    assert bag(logs.log_level_counts(spark, folder)) == Counter({(w, s, lv, n): 1 for (w, s, lv), n in want.items()})

@@ -261,3 +261,18 @@ def test_estimates_within_bounds(spark, folder):
         assert n == len(v)
         assert v[math.ceil(0.49 * n) - 1] <= p50 <= v[math.ceil(0.51 * n) - 1]
         assert v[math.ceil(0.94 * n) - 1] <= p95 <= v[math.ceil(0.96 * n) - 1]
+
+
+def test_topic_health(spark, folder):
+    acc = defaultdict(lambda: [0, 0, 0, None])
+    for r in brute.rows(folder, "order_messages"):
+        ev, _ = brute.classify(r["value"])
+        a = acc[(brute.bucket(r["kafka_ts"], 3600), r["kafka_partition"])]
+        a[0] += 1
+        if ev is None:
+            a[2] += 1
+        else:
+            a[1] += 1
+            d = int((r["kafka_ts"] - ev["trade_time"]).total_seconds() // 1)
+            a[3] = d if a[3] is None else max(a[3], d)
+    assert bag(orders.order_topic_health(spark, folder)) == Counter((*k, *v) for k, v in acc.items())

@@ -307,3 +307,30 @@ def test_page_alerts_and_console(spark, small, scratch):
     from tidewatch.streaming.sinks import console
     run_until_done(console(feed.stream().select("snapshot_id"), os.path.join(scratch, "ck2"),
                            num_rows=5, trigger=AVAILABLE_NOW))
+
+
+LOG_DDL = RECORD_DDL
+
+
+def test_error_stream_equals_table_and_word_counts_converge(spark, small, scratch):
+    from tidewatch.plans import logs as log_jobs
+    records = spark.read.parquet(f"{small}/log_records.parquet")
+    feed = FileFeed(spark, LOG_DDL, scratch)
+    lo, hi = records.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
+    mid = (lo + hi) // 2
+    feed.add(records.filter(F.col("kafka_offset") <= mid))
+    feed.add(records.filter(F.col("kafka_offset") > mid))
+    out = os.path.join(scratch, "errors")
+    run_until_done(streams.error_messages_writer(feed.stream(), out, os.path.join(scratch, "ck1"), AVAILABLE_NOW))
+    assert bag(spark.read.parquet(out)) == bag(log_jobs.error_messages(spark, small))
+    counts = os.path.join(scratch, "counts")
+    run_until_done(streams.log_word_counts_writer(feed.stream(), counts, os.path.join(scratch, "ck2"),
+                                                  delay="100 days", trigger=AVAILABLE_NOW))
+    rows = spark.read.parquet(counts).collect()
+    final = {}
+    for r in rows:
+        key = (r["window"], r["word"])
+        if key not in final or r["batch_id"] > final[key]["batch_id"]:
+            final[key] = r
+    got = Counter({((k[0]["start"], k[0]["end"]), k[1], r["count"]): 1 for k, r in final.items()})
+    assert got == bag(log_jobs.log_window_word_counts(spark, small))

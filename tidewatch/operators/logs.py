@@ -38,3 +38,20 @@ def error_counts(logs: DataFrame, window: str = "1 minute", time_col: str = "kaf
             .agg(F.count("*").alias("messages"),
                  F.count_if(has_substring(value, UPPER_ERROR)).alias("upper_errors"),
                  F.count_if(has_substring(value, LOWER_ERROR)).alias("lower_errors")))
+
+
+# A log line: optional leading spaces, "yyyy-MM-dd HH:mm:ss", the level, "[service]".
+LOG_LINE = r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} (\S+) \[([^\]]*)\]"
+
+
+def level_counts(logs: DataFrame, window: str = "1 minute", time_col: str = "kafka_ts") -> DataFrame:
+    """Messages per window, service and level (upper-cased, so ERROR, Error and error
+    are one level). Lines not in the log layout, and null values, have null service
+    and level and form a group of their own."""
+    value = F.col("value")
+    matched = value.rlike(LOG_LINE)
+    level = F.when(matched, F.upper(F.regexp_extract(value, LOG_LINE, 1)))
+    service = F.when(matched, F.regexp_extract(value, LOG_LINE, 2))
+    return (logs.groupBy(F.window(time_col, window).alias("window"), service.alias("service"),
+                         level.alias("level"))
+            .agg(F.count("*").alias("messages")))

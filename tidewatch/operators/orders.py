@@ -126,3 +126,16 @@ def unknown_order_fields(records: DataFrame, known: list[str] = ORDER_FIELDS) ->
             .agg(F.count("*").alias("records"),
                  F.min("kafka_offset").alias("first_offset"),
                  F.max("kafka_offset").alias("last_offset")))
+
+
+def topic_health(records: DataFrame, window: str = "1 hour") -> DataFrame:
+    """Per window of arrival time and topic partition: records, how many decode to
+    order events and how many are rejected, and the largest arrival delay (whole
+    seconds from trade time to arrival) among the decoded."""
+    parsed = _parsed_orders(records)
+    ok = F.col("_reason").isNull()
+    delay = F.floor((F.unix_micros("kafka_ts") - F.unix_micros("_trade_time")) / F.lit(1_000_000))
+    return (parsed.groupBy(F.window("kafka_ts", window).alias("window"), "kafka_partition")
+            .agg(F.count("*").alias("records"), F.count_if(ok).alias("decoded"),
+                 F.count_if(~ok).alias("rejected"),
+                 F.max(F.when(ok, delay)).alias("max_delay_seconds")))

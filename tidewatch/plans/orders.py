@@ -66,6 +66,11 @@ def order_events_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     return orders.deduplicated_orders(_records(spark, folder))
 
 
+def order_topic_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly health of each topic partition: records, decoded, rejected, max delay."""
+    return orders.topic_health(_records(spark, folder))
+
+
 def order_unknown_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level fields outside the declared order schema."""
     return orders.unknown_order_fields(_records(spark, folder))
