@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-# Columns of a Kafka record as the jobs see it (the Kafka source's own names are
-# mapped onto these by tidewatch.sources.kafka.as_records).
-RECORD_COLUMNS = ["kafka_offset", "topic", "kafka_partition", "kafka_ts",
-                  "timestamp_type", "key", "value"]
-
 # The nine fields of an order event, in the producer's order.
 ORDER_FIELDS = ["id", "money", "state", "bank_no", "agent_id", "merchant_id",
                 "group_id", "term_type", "trade_time"]
@@ -15,20 +10,9 @@ ORDER_FIELDS = ["id", "money", "state", "bank_no", "agent_id", "merchant_id",
 # odd field never blanks the others.
 ORDER_TEXT_DDL = ", ".join(f"{f} string" for f in ORDER_FIELDS)
 
-# Typed order event columns after decoding.
-ORDER_EVENT_DDL = ("id string, money decimal(18,2), state string, bank_no string, "
-                   "agent_id string, merchant_id string, group_id string, "
-                   "term_type string, trade_time timestamp")
-
 # Attempt and success states of an order.
 ATTEMPT_STATE = "1"
 SUCCESS_STATE = "2"
 
 # Watch-list rows of this type are watched.
 WATCHED_TYPE = "1"
-
-# Shared layout of the per-window order counts.
-ORDER_COUNT_COLUMNS = ["window", "groupBy", "term_type", "state", "count", "groupByType"]
-
-# Fields of a person CSV line, by position.
-PERSON_FIELDS = ["name", "age", "timestamp"]
