@@ -150,3 +150,13 @@ def test_line_files_batch_read(spark, tmp_path):
     (tmp_path / "a.csv").write_text("ann,21,2026-06-01 00:00:00\n,5,x\n", encoding="utf-8")
     rows = people.parse_people(line_files(spark, str(tmp_path)), ("file_name",)).collect()
     assert {(r["file_name"], r["name"], r["age"]) for r in rows} == {("a.csv", None, 5), ("a.csv", "ann", 21)}
+
+
+def test_salted_join_equals_plain_join(spark):
+    from tidewatch.operators.joins import salted_join
+    events = spark.createDataFrame([(i, "hot" if i % 3 else f"m{i % 7}") for i in range(300)], "n int, m string")
+    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("m1", 3), (None, 4)], "m string, w int")
+    plain = sorted(tuple(r) for r in events.join(lookup, "m").collect())
+    salted = sorted(tuple(r) for r in salted_join(events, lookup, "m", 8).select("m", "n", "w").collect())
+    assert salted == plain
+    assert sum(1 for r in plain if r[0] == "hot") == 400

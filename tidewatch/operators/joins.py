@@ -24,13 +24,30 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
 
 
 def join_lookup(events: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                max_rows: int = BROADCAST_MAX_ROWS, salts: int = 32) -> DataFrame:
     """Equi-join ``events`` with ``lookup`` on ``key``; the key appears once.
 
     Null keys never match. A key listed twice in the lookup pairs twice, since this
-    is a join and not a membership test.
+    is a join and not a membership test. A lookup of at most ``max_rows`` rows is
+    broadcast. Beyond that, a batch join shuffles and lets AQE split skewed key
+    partitions; a stream-static join, which AQE does not re-plan, is salted so that
+    a hot key spreads over ``salts`` tasks.
     """
-    return events.join(broadcast_if_small(lookup, max_rows), on=key, how=how)
+    small = not lookup.isStreaming and lookup.limit(max_rows + 1).count() <= max_rows
+    if small:
+        return events.join(F.broadcast(lookup), on=key, how=how)
+    if events.isStreaming and how == "inner" and salts > 1:
+        return salted_join(events, lookup, key, salts)
+    return events.join(lookup, on=key, how=how)
+
+
+def salted_join(events: DataFrame, lookup: DataFrame, key: str, salts: int) -> DataFrame:
+    """Inner equi-join with each lookup row copied once per salt and each event
+    given one salt from a hash of its columns, so one key's events spread over
+    ``salts`` tasks while every event still meets each of its lookup rows once."""
+    salted_events = events.withColumn("_salt", F.pmod(F.xxhash64(*events.columns), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_events.join(copies, on=[key, "_salt"], how="inner").drop("_salt")
 
 
 def _time_bucket(col, seconds: int):
