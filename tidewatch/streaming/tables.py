@@ -1,62 +1,94 @@
-"""Tables kept up to date by a stream: one complete Parquet version per micro-batch."""
+"""Tables kept up to date by a stream, merged by key.
+
+Each micro-batch appends its rows, already collapsed by key, as one delta folder;
+now and then the deltas are compacted into a new base. Readers merge the latest base
+with the deltas written after it. A batch costs as much as its own rows, not the
+whole table, and a retried batch overwrites its own delta, so nothing counts twice.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Reducer = Callable[[DataFrame], DataFrame]
+
 
-class VersionTable:
-    """A table stored as ``<root>/v=<n>`` folders, version ``n`` written by batch ``n``.
+class MergeTable:
+    """A table at ``root`` holding ``delta/batch_id=<n>`` and ``base/upto=<n>`` folders.
 
-    Micro-batch ids of a query without stateful operators run 0, 1, 2, ... with a
-    failed batch retried under its own id, so the version before batch ``n`` is
-    ``n-1``. The table's current content is its highest version.
+    ``reduce`` collapses rows of equal key into one (it must be associative, like a
+    sum of counts or a latest-by-order pick), so merging deltas in any grouping gives
+    the same table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema):
+    def __init__(self, spark: SparkSession, root: str, schema, reduce: Reducer):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.reduce = reduce
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
-
-    def read(self, version: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path(version))
-
-    def write(self, version: int, rows: DataFrame) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(version))
+    def _rows(self, frame: DataFrame) -> DataFrame:
+        return frame.select(*self.schema.fieldNames())
 
-    def latest_version(self) -> int | None:
-        """Highest version present, from the file listing alone."""
+    def _versions(self, folder: str, name: str) -> list[int]:
         try:
-            files = self.spark.read.parquet(self.root).inputFiles()
+            files = self.spark.read.parquet(f"{self.root}/{folder}").inputFiles()
         except Exception:
-            return None
-        versions = [int(part[2:]) for f in files for part in f.split("/") if part.startswith("v=")]
-        return max(versions) if versions else None
+            return []
+        prefix = f"{name}="
+        return sorted({int(p[len(prefix):]) for f in files for p in f.split("/") if p.startswith(prefix)})
+
+    def write_batch(self, batch_id: int, rows: DataFrame) -> None:
+        """Write one micro-batch's rows, collapsed by key, as delta ``batch_id``."""
+        self._rows(self.reduce(rows)).write.mode("overwrite").parquet(
+            f"{self.root}/delta/batch_id={batch_id}")
+
+    def _base(self) -> tuple[DataFrame | None, int]:
+        bases = self._versions("base", "upto")
+        if not bases:
+            return None, -1
+        upto = bases[-1]
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/base/upto={upto}"), upto
 
     def current(self) -> DataFrame:
-        version = self.latest_version()
-        if version is None:
+        """The table now: the latest base merged with every later delta."""
+        base, upto = self._base()
+        parts = [base] if base is not None else []
+        if any(v > upto for v in self._versions("delta", "batch_id")):
+            deltas = (self.spark.read.parquet(f"{self.root}/delta")
+                      .filter(F.col("batch_id") > upto))
+            parts.append(self._rows(deltas))
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.read(version)
+        merged = parts[0]
+        for part in parts[1:]:
+            merged = merged.unionByName(part)
+        return self._rows(self.reduce(merged)) if len(parts) > 1 or base is None else merged
+
+    def compact(self) -> int | None:
+        """Write the current table as a new base covering every delta so far."""
+        deltas = self._versions("delta", "batch_id")
+        if not deltas:
+            return None
+        upto = deltas[-1]
+        self._rows(self.current()).write.mode("overwrite").parquet(f"{self.root}/base/upto={upto}")
+        return upto
 
 
-def add_counts(keys: list[str], value: str = "count"):
-    """Merge rule: counts of equal keys are added."""
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        both = current.unionByName(batch)
-        return both.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
-    return merge
+def add_counts(keys: list[str], value: str = "count") -> Reducer:
+    """Reducer: counts of equal keys are added."""
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+    return reduce
 
 
-def keep_latest(key: str, order: list[str]):
-    """Merge rule: per key, the row greatest by ``order`` wins, whatever arrived first."""
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        both = current.unionByName(batch)
-        rest = [c for c in both.columns if c != key]
+def keep_latest(key: str, order: list[str]) -> Reducer:
+    """Reducer: per key, the row greatest by ``order`` wins, whatever arrived first."""
+    def reduce(rows: DataFrame) -> DataFrame:
+        rest = [c for c in rows.columns if c != key]
         best = F.max_by(F.struct(*rest), F.struct(*order))
-        return both.groupBy(key).agg(best.alias("_b")).select(key, "_b.*")
-    return merge
+        return rows.groupBy(key).agg(best.alias("_b")).select(key, "_b.*")
+    return reduce
