@@ -291,7 +291,7 @@ def order_money_quantiles_approx(spark: SparkSession, folder: str,
                     F.col("_q")[1].cast("double").alias("p95")))
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) -----------
+# --- oracle SQL (DuckDB, tables registered as views under their names) --------------
 # Each constant states what the job of the same name returns; tests compare the two.
 
 ORDER_EVENTS_SQL = """

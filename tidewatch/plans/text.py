@@ -42,7 +42,7 @@ def distinct_words_per_window_approx(spark: SparkSession, folder: str) -> DataFr
     return words.distinct_words(_lines(spark, folder), "1 minute")
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) -----------
+# --- oracle SQL (DuckDB, tables registered as views under their names) --------------
 
 TOKENS_SQL = """
 WITH tokenized AS (
