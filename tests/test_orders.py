@@ -276,3 +276,15 @@ def test_topic_health(spark, folder):
             d = int((r["kafka_ts"] - ev["trade_time"]).total_seconds() // 1)
             a[3] = d if a[3] is None else max(a[3], d)
     assert bag(orders.order_topic_health(spark, folder)) == Counter((*k, *v) for k, v in acc.items())
+
+
+def test_sliding_counts(spark, folder):
+    from datetime import timedelta
+    want = Counter()
+    for e, _ in brute.watched_pairs(brute.events(folder), folder):
+        start, _ = brute.bucket(e["trade_time"], 60)
+        for k in range(5):
+            s = start - timedelta(minutes=k)
+            want[((s, s + timedelta(minutes=5)), e["merchant_id"])] += 1
+    got = bag(orders.order_counts_sliding(spark, folder))
+    assert got == Counter({(w, m, n, "merchant_id"): 1 for (w, m), n in want.items()})

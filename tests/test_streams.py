@@ -347,3 +347,12 @@ def test_merge_table_compaction_and_later_deltas(spark, scratch):
     assert table.compact() == 1
     table.write_batch(2, spark.createDataFrame([("a", 10), ("c", 1)], "k string, count bigint"))
     assert sorted(tuple(r) for r in table.current().collect()) == [("a", 13), ("b", 6), ("c", 1)]
+
+
+def test_success_rate_stream_is_batch_minus_open_minutes(spark, small):
+    rates = streams.merchant_success_rates_stream(spark, small)
+    batch = order_jobs.merchant_success_rates(spark, small)
+    watched = order_jobs.watched_order_events(spark, small)
+    last = watched.agg(F.max("trade_time")).first()[0]
+    closed = batch.filter(F.col("window.end") <= F.lit(last) - F.expr("INTERVAL 30 SECONDS"))
+    assert bag(rates) == bag(closed)

@@ -49,17 +49,30 @@ def count_by_dimensions(events: DataFrame, weighted: dict[str, Column], *,
 
 def success_counts(events: DataFrame, keys: list[str | Column], *, time_col: str = "trade_time",
                    window: str = ORDER_WINDOW, attempt: Column | None = None,
-                   success: Column | None = None) -> DataFrame:
+                   success: Column | None = None, delay: str | None = None) -> DataFrame:
     """attempts, successes and success_rate (successes / attempts, null when no
-    attempt) per window and ``keys``. States other than the two count in neither."""
+    attempt) per window and ``keys``. States other than the two count in neither.
+    ``delay`` sets a watermark, for streams."""
     attempt = attempt if attempt is not None else F.col("state") == ATTEMPT_STATE
     success = success if success is not None else F.col("state") == SUCCESS_STATE
-    counts = (events.groupBy(F.window(time_col, window).alias("window"), *keys)
+    timed = events.withWatermark(time_col, delay) if delay else events
+    counts = (timed.groupBy(F.window(time_col, window).alias("window"), *keys)
               .agg(F.count_if(attempt).alias("attempts"), F.count_if(success).alias("successes")))
     return counts.withColumn(
         "success_rate", F.try_divide(F.col("successes").cast("double"), F.col("attempts")))
 
 
+def sliding_counts(events: DataFrame, dimension: str, *, length: str = "5 minutes",
+                   step: str = "1 minute", time_col: str = "trade_time") -> DataFrame:
+    """Events per sliding window (``length`` long, starting every ``step``) and
+    ``dimension``: window, groupBy, count, groupByType. Each event falls in
+    length/step windows; the expansion happens before the partial aggregation."""
+    return (events.groupBy(F.window(time_col, length, step).alias("window"),
+                           F.col(dimension).alias("groupBy"))
+            .agg(F.count("*").alias("count"))
+            .withColumn("groupByType", F.lit(dimension)))
+
+
 def window_counts(rows: DataFrame, time_col: str, window: str, keys: list[str | Column],
                   delay: str | None = None) -> DataFrame:
     """Rows per window and ``keys``: window, keys..., count."""

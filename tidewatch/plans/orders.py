@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import joins, orders, ranking, watchlist
 from tidewatch.operators.lateness import delay_seconds, with_watermark_lag
-from tidewatch.operators.windows import count_by_dimension, count_by_dimensions, success_counts
+from tidewatch.operators.windows import (count_by_dimension, count_by_dimensions, sliding_counts,
+                                         success_counts)
 from tidewatch.schemas import ATTEMPT_STATE, ORDER_FIELDS, SUCCESS_STATE
 from tidewatch.session import materialize
 from tidewatch.tables import read_table
@@ -174,6 +175,12 @@ def as_kafka_messages(rows: DataFrame) -> DataFrame:
 
 # --- rates, amounts, rankings -------------------------------------------------------
 
+def order_counts_sliding(spark: SparkSession, folder: str) -> DataFrame:
+    """Watched-merchant counts over 5-minute windows starting every minute."""
+    paired = watched_events_of(_events(spark, folder), _watch(spark, folder))
+    return sliding_counts(paired, "merchant_id")
+
+
 def order_success_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Daily success rate per bank: success events over attempt events."""
     return success_counts(_events(spark, folder), ["bank_no"], window="1 day")
