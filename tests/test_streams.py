@@ -147,8 +147,10 @@ def test_decoded_and_rejected_in_one_pass(spark, small, scratch):
     ev, rj = os.path.join(scratch, "events"), os.path.join(scratch, "rejects")
     run_until_done(streams.decoded_and_rejected_writer(feed.stream(), ev, rj, os.path.join(scratch, "ck"),
                                                        AVAILABLE_NOW))
-    assert bag(spark.read.parquet(ev).drop("batch_id")) == bag(order_jobs.order_events_decoded(spark, small))
-    assert bag(spark.read.parquet(rj).drop("batch_id")) == bag(order_jobs.order_messages_rejected(spark, small))
+    from tidewatch.streaming.tables import read_batches
+    dec, rej = order_jobs.order_events_decoded(spark, small), order_jobs.order_messages_rejected(spark, small)
+    assert bag(read_batches(spark, ev, dec.schema, False)) == bag(dec)
+    assert bag(read_batches(spark, rj, rej.schema, False)) == bag(rej)
 
 
 def test_stream_pairs_equal_batch_pairs(spark, small):
@@ -272,8 +274,11 @@ def test_name_counts_run_side_by_side(spark, scratch):
         q.awaitTermination()
         assert q.exception() is None
 
+    from tidewatch.streaming.tables import read_batches
+    schema = streams.ddl_schema(spark, "window struct<start:timestamp,end:timestamp>, name string, count bigint")
+
     def final(path):
-        frame = spark.read.parquet(path)
+        frame = read_batches(spark, path, schema)
         last = frame.agg(F.max("batch_id")).first()[0]
         return sorted((r["window"]["start"].strftime("%H:%M"), r["name"], r["count"])
                       for r in frame.filter(F.col("batch_id") == last).collect())
@@ -289,8 +294,10 @@ def test_arrival_stamped_word_counts(spark, scratch):
     lines = line_files_stream(spark, folder.path)
     run_until_done(streams.arrival_word_counts_writer(lines, out, os.path.join(scratch, "ck"),
                                                       trigger=AVAILABLE_NOW))
+    from tidewatch.streaming.tables import read_batches
+    schema = streams.ddl_schema(spark, "window struct<start:timestamp,end:timestamp>, word string, count bigint")
     got = Counter()
-    for r in spark.read.parquet(out).collect():
+    for r in read_batches(spark, out, schema).collect():
         got[r["word"]] += r["count"]
     assert got == Counter({"alpha": 2, "Alpha": 1, "": 1})
 
@@ -326,7 +333,9 @@ def test_error_stream_equals_table_and_word_counts_converge(spark, small, scratc
     counts = os.path.join(scratch, "counts")
     run_until_done(streams.log_word_counts_writer(feed.stream(), counts, os.path.join(scratch, "ck2"),
                                                   delay="100 days", trigger=AVAILABLE_NOW))
-    rows = spark.read.parquet(counts).collect()
+    from tidewatch.streaming.tables import read_batches
+    schema = streams.ddl_schema(spark, "window struct<start:timestamp,end:timestamp>, word string, count bigint")
+    rows = read_batches(spark, counts, schema).collect()
     final = {}
     for r in rows:
         key = (r["window"], r["word"])
@@ -356,3 +365,17 @@ def test_success_rate_stream_is_batch_minus_open_minutes(spark, small):
     last = watched.agg(F.max("trade_time")).first()[0]
     closed = batch.filter(F.col("window.end") <= F.lit(last) - F.expr("INTERVAL 30 SECONDS"))
     assert bag(rates) == bag(closed)
+
+
+def test_retried_batch_supersedes_its_earlier_attempt(spark, scratch):
+    from tidewatch.streaming.tables import MergeTable, add_counts, read_batches
+    schema = streams.ddl_schema(spark, "k string, count bigint")
+    table = MergeTable(spark, os.path.join(scratch, "t"), schema, add_counts(["k"]))
+    table.write_batch(0, spark.createDataFrame([("a", 1)], "k string, count bigint"))
+    table.write_batch(0, spark.createDataFrame([("a", 7)], "k string, count bigint"))
+    assert [tuple(r) for r in table.current().collect()] == [("a", 7)]
+    log = os.path.join(scratch, "log")
+    from tidewatch.streaming.tables import attempt_folder
+    spark.createDataFrame([("x", 1)], "k string, count bigint").write.parquet(attempt_folder(log, 3))
+    spark.createDataFrame([("y", 2)], "k string, count bigint").write.parquet(attempt_folder(log, 3))
+    assert [tuple(r) for r in read_batches(spark, log, schema).collect()] == [("y", 2, 3)]

@@ -3,11 +3,13 @@
 Each micro-batch appends its rows, already collapsed by key, as one delta folder;
 now and then the deltas are compacted into a new base. Readers merge the latest base
 with the deltas written after it. A batch costs as much as its own rows, not the
-whole table, and a retried batch overwrites its own delta, so nothing counts twice.
+whole table, and a retried batch writes a newer attempt of its own delta that
+replaces the older one for readers, so nothing counts twice and nothing is deleted.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +18,50 @@ from pyspark.sql import functions as F
 Reducer = Callable[[DataFrame], DataFrame]
 
 
+def attempt_folder(root: str, batch_id: int, name: str = "batch_id") -> str:
+    """A new folder for one attempt at writing batch ``batch_id`` under ``root``.
+
+    Nothing is overwritten: a retried batch writes a newer attempt beside the old one,
+    and readers take the newest committed attempt of each batch.
+    """
+    return f"{root.rstrip('/')}/{name}={batch_id}/attempt={time.time_ns()}"
+
+
+def committed_batches(spark: SparkSession, root: str, name: str = "batch_id") -> dict[int, str]:
+    """``{batch id: folder of its newest attempt}`` for the batches under ``root``.
+
+    Taken from the file listing: Spark moves a job's files into place only when the
+    job commits, so a folder with data files is a finished attempt.
+    """
+    try:
+        files = spark.read.parquet(root).inputFiles()
+    except Exception:
+        return {}
+    newest: dict[int, int] = {}
+    for f in files:
+        parts = f.split("/")
+        batch = [p for p in parts if p.startswith(f"{name}=")]
+        attempt = [p for p in parts if p.startswith("attempt=")]
+        if batch and attempt:
+            b, a = int(batch[-1].split("=", 1)[1]), int(attempt[-1].split("=", 1)[1])
+            newest[b] = max(newest.get(b, a), a)
+    return {b: f"{root.rstrip('/')}/{name}={b}/attempt={a}" for b, a in newest.items()}
+
+
+def read_batches(spark: SparkSession, root: str, schema, with_batch_id: bool = True) -> DataFrame:
+    """The newest attempt of every batch under ``root`` in one scan, with its ``batch_id``."""
+    folders = committed_batches(spark, root)
+    if not folders:
+        frame = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
+    else:
+        batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch_id=([0-9]+)/", 1).cast("bigint")
+        frame = spark.read.schema(schema).parquet(*folders.values()).withColumn("batch_id", batch)
+    return frame if with_batch_id else frame.drop("batch_id")
+
+
 class MergeTable:
-    """A table at ``root`` holding ``delta/batch_id=<n>`` and ``base/upto=<n>`` folders.
+    """A table at ``root`` holding ``delta/batch_id=<n>/attempt=<t>`` and
+    ``base/upto=<n>/attempt=<t>`` folders.
 
     ``reduce`` collapses rows of equal key into one (it must be associative, like a
     sum of counts or a latest-by-order pick), so merging deltas in any grouping gives
@@ -33,34 +77,24 @@ class MergeTable:
     def _rows(self, frame: DataFrame) -> DataFrame:
         return frame.select(*self.schema.fieldNames())
 
-    def _versions(self, folder: str, name: str) -> list[int]:
-        try:
-            files = self.spark.read.parquet(f"{self.root}/{folder}").inputFiles()
-        except Exception:
-            return []
-        prefix = f"{name}="
-        return sorted({int(p[len(prefix):]) for f in files for p in f.split("/") if p.startswith(prefix)})
-
     def write_batch(self, batch_id: int, rows: DataFrame) -> None:
         """Write one micro-batch's rows, collapsed by key, as delta ``batch_id``."""
-        self._rows(self.reduce(rows)).write.mode("overwrite").parquet(
-            f"{self.root}/delta/batch_id={batch_id}")
+        self._rows(self.reduce(rows)).write.parquet(attempt_folder(f"{self.root}/delta", batch_id))
 
     def _base(self) -> tuple[DataFrame | None, int]:
-        bases = self._versions("base", "upto")
+        bases = committed_batches(self.spark, f"{self.root}/base", "upto")
         if not bases:
             return None, -1
-        upto = bases[-1]
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/base/upto={upto}"), upto
+        upto = max(bases)
+        return self.spark.read.schema(self.schema).parquet(bases[upto]), upto
 
     def current(self) -> DataFrame:
         """The table now: the latest base merged with every later delta."""
         base, upto = self._base()
         parts = [base] if base is not None else []
-        if any(v > upto for v in self._versions("delta", "batch_id")):
-            deltas = (self.spark.read.parquet(f"{self.root}/delta")
-                      .filter(F.col("batch_id") > upto))
-            parts.append(self._rows(deltas))
+        later = {b: f for b, f in committed_batches(self.spark, f"{self.root}/delta").items() if b > upto}
+        if later:
+            parts.append(self.spark.read.schema(self.schema).parquet(*later.values()))
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         merged = parts[0]
@@ -70,11 +104,11 @@ class MergeTable:
 
     def compact(self) -> int | None:
         """Write the current table as a new base covering every delta so far."""
-        deltas = self._versions("delta", "batch_id")
+        deltas = committed_batches(self.spark, f"{self.root}/delta")
         if not deltas:
             return None
-        upto = deltas[-1]
-        self._rows(self.current()).write.mode("overwrite").parquet(f"{self.root}/base/upto={upto}")
+        upto = max(deltas)
+        self._rows(self.current()).write.parquet(attempt_folder(f"{self.root}/base", upto, "upto"))
         return upto
 
 
