@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.operators.joins import broadcast_if_small
 
 # Offsets per block of the parallel prefix maximum.
 BLOCK_OFFSETS = 1 << 20
@@ -32,7 +31,10 @@ def prior_max(events: DataFrame, *, value: str = "trade_time", partition: str =
     per_block = scanned.groupBy(partition, "_blk").agg(F.max("_bmax").alias("_bmax"))
     before = Window.partitionBy(partition).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     per_block = per_block.select(partition, "_blk", F.max("_bmax").over(before).alias("_before"))
-    joined = scanned.drop("_bmax").join(broadcast_if_small(per_block), [partition, "_blk"], "left")
+    # A plain join: the scanned side is already partitioned and sorted on (partition,
+    # block) by its window, so only the small block table moves; counting it for a
+    # broadcast hint would run the whole scan once more.
+    joined = scanned.drop("_bmax").join(per_block, [partition, "_blk"], "left")
     return (joined.withColumn(out, F.greatest("_inside", "_before"))
             .drop("_blk", "_inside", "_before"))
 

@@ -77,7 +77,8 @@ def previous_in_order(rows: DataFrame, key: str, order: list[str], value: str, t
             .agg(F.max_by(F.col(value), F.struct(*order)).alias("_last")))
     before = Window.partitionBy(key).orderBy("_blk")
     last = last.select(key, "_blk", F.lag("_last").over(before).alias("_before"))
-    joined = scanned.join(broadcast_if_small(last), [key, "_blk"], "left")
+    # Plain join: the scanned side is already partitioned and sorted on (key, block).
+    joined = scanned.join(last, [key, "_blk"], "left")
     prev = F.when(F.col("_pos") == 1, F.col("_before")).otherwise(F.col("_lag"))
     return joined.withColumn(out, prev).drop("_blk", "_lag", "_pos", "_before")
 

@@ -22,20 +22,18 @@ def spikes(counts: DataFrame, key: str, value: str = "count", sigmas: int = 3) -
     """Rows whose ``value`` exceeds the key's mean plus ``sigmas`` population
     standard deviations; adds mean, stddev and z. Keys with stddev 0 give no rows.
 
-    The statistics are a partial aggregate per key joined back (broadcast after a
-    size check), so no task holds all rows of a busy key. The test itself is exact
+    The statistics are a partial aggregate per key joined back (AQE broadcasts them
+    when their measured size is small), so no task holds all rows of a busy key. The test itself is exact
     integer arithmetic on n, sum and sum of squares: with d = n*value - sum, a row is
     a spike when d > 0 and d^2 > sigmas^2 * (n*sumsq - sum^2), so no rounding decides
     a row on the edge.
     """
-    from tidewatch.operators.joins import broadcast_if_small
-
     big = "decimal(38,0)"
     v = F.col(value).cast(big)
     stats = (counts.groupBy(key)
              .agg(F.count("*").cast(big).alias("_n"), F.sum(v).alias("_s"), F.sum(v * v).alias("_q"),
                   F.avg(value).alias("mean"), F.stddev_pop(value).alias("stddev")))
-    joined = counts.join(broadcast_if_small(stats), key)
+    joined = counts.join(stats, key)
     d = F.col("_n") * v - F.col("_s")
     spread = F.col("_n") * F.col("_q") - F.col("_s") * F.col("_s")
     flagged = (spread > 0) & (d > 0) & (d * d > F.lit(sigmas * sigmas).cast(big) * spread)
