@@ -41,6 +41,10 @@ def test_order_decoding_rules(spark):
         b'{"Id":"g","trade_time":"2026-06-01 00:00:10"}',
         b'', None, b'{oops', b'[]', b'"ping"', b'42', b'null', b'\xff\xfe{}',
         b'{"id":"h","state":" 2","merchant_id":" M_1","trade_time":"2026-06-01 00:00:11"}',
+        b'{"id":"i","trade_time":"2026-06-01 00:00:10"} xyz',
+        b'{"id":"j","trade_time":"2026-06-01 00:00:10"}{"id":"k"}',
+        b'{"id":"l","trade_time":"2026-06-01 00:00:10"},{"id":"m"}',
+        b'  {"id":"n","trade_time":"2026-06-01 00:00:10"}\n',
     ]
     df = records(spark, values)
     dec = {r["kafka_offset"]: r for r in orders.decode_orders(df, ("kafka_offset",)).collect()}
@@ -51,8 +55,10 @@ def test_order_decoding_rules(spark):
     assert dec[2]["money"] is None and dec[2]["id"] == "c"
     assert dec[6]["id"] is None
     assert dec[15]["state"] == " 2" and dec[15]["merchant_id"] == " M_1"
+    assert dec[19]["id"] == "n"
     assert rej == {3: "bad_time", 4: "bad_time", 5: "bad_time", 7: "empty", 8: "null_value", 9: "not_json",
-                   10: "not_object", 11: "not_object", 12: "not_object", 13: "not_object", 14: "not_json"}
+                   10: "not_object", 11: "not_object", 12: "not_object", 13: "not_object", 14: "not_json",
+                   16: "not_json", 17: "not_json", 18: "not_json"}
 
 
 def test_times_ignore_the_session_zone(spark):

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 # The text layout of event times in the order topic and the CSV files.
 TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
-CORRUPT = "_corrupt_record"
-
 
 def utf8_text(col: Column) -> Column:
     """Bytes as UTF-8 text; each invalid sequence becomes U+FFFD (maximal subparts).
@@ -33,16 +31,21 @@ def utc_time(text: Column, pattern: str = TIME_PATTERN) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
 
 
-def json_fields(text: Column, fields_ddl: str) -> Column:
-    """Parse ``text`` as one JSON object into a struct of the named fields.
+def json_documents(text: Column, fields: list[tuple[str, str]]) -> Column:
+    """Parse ``text`` wrapped in brackets as an array of structs of the named fields.
 
-    The struct also carries ``_corrupt_record``: it is null only when the text is a
-    JSON object (truncated text, arrays, strings, numbers and the literal null all
-    fill it). Field names match exactly, including case; unknown fields are ignored.
-    Null or empty text gives a null struct.
+    The text must be valid JSON throughout, so trailing text or a second value make
+    the whole parse null; :func:`single_object` then picks out exactly one object.
+    Field names match exactly, including case; unknown fields are ignored.
     """
-    return F.from_json(text, f"{fields_ddl}, {CORRUPT} string",
-                       {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    struct = ",".join(f"`{name}`:{kind}" for name, kind in fields)
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{struct}>>")
+
+
+def single_object(documents: Column) -> Column:
+    """The one object of :func:`json_documents`' result, else null (several values,
+    an array, string, number or literal)."""
+    return F.when(F.size(documents) == 1, documents[0])
 
 
 def is_json_document(text: Column) -> Column:

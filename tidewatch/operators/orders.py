@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.codecs import (CORRUPT, decimal_from_text, is_json_document,
-                                        is_utf8, json_fields, utc_time)
-from tidewatch.schemas import ORDER_FIELDS, ORDER_TEXT_DDL
+from tidewatch.functions.codecs import (decimal_from_text, is_json_document, is_utf8, json_documents,
+                                        single_object, utc_time)
+from tidewatch.schemas import ORDER_FIELDS
 
 RECORD_KEEP = ("kafka_offset", "kafka_partition", "kafka_ts")
 
@@ -22,11 +22,12 @@ def _parsed_orders(records: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     utf8_ok = is_utf8(F.col("value"))
-    parsed = json_fields(text, ORDER_TEXT_DDL)
-    staged = records.select("*", F.inline(F.array(F.struct(
-        utf8_ok.alias("_utf8_ok"), parsed.alias(_PARSED)))))
+    parsed = json_documents(text, [(f, "string") for f in ORDER_FIELDS])
+    staged = (records.select("*", F.inline(F.array(F.struct(
+        utf8_ok.alias("_utf8_ok"), parsed.alias("_docs")))))
+        .withColumn(_PARSED, single_object(F.col("_docs"))).drop("_docs"))
     obj = F.col(_PARSED)
-    is_object = F.col("_utf8_ok") & obj.isNotNull() & obj[CORRUPT].isNull()
+    is_object = F.col("_utf8_ok") & obj.isNotNull()
     trade_time = utc_time(obj["trade_time"])
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(F.length(F.col("value")) == 0, F.lit("empty"))
@@ -116,10 +117,12 @@ def unknown_order_fields(records: DataFrame, known: list[str] = ORDER_FIELDS) ->
     """Top-level field names outside ``known`` in records whose value is a JSON
     object, whatever their trade time: field, records, first_offset, last_offset.
 
-    The key list is read in one parse; it is null for anything but a JSON object.
+    The key list is null for anything but a JSON object; the whole text must be one
+    JSON document (no trailing text).
     """
     text = F.col("value").cast("string")
-    keys = F.when(is_utf8(F.col("value")), F.array_distinct(F.json_object_keys(text)))
+    keys = F.when(is_utf8(F.col("value")) & is_json_document(text),
+                  F.array_distinct(F.json_object_keys(text)))
     known_arr = F.array(*[F.lit(k) for k in known])
     fields = records.select("kafka_offset", F.explode(F.array_except(keys, known_arr)).alias("field"))
     return (fields.groupBy("field")

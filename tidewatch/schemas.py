@@ -6,10 +6,6 @@ from __future__ import annotations
 ORDER_FIELDS = ["id", "money", "state", "bank_no", "agent_id", "merchant_id",
                 "group_id", "term_type", "trade_time"]
 
-# Order fields as read from JSON: every field as its text, typed afterwards, so one
-# odd field never blanks the others.
-ORDER_TEXT_DDL = ", ".join(f"{f} string" for f in ORDER_FIELDS)
-
 # Attempt and success states of an order.
 ATTEMPT_STATE = "1"
 SUCCESS_STATE = "2"
