@@ -166,3 +166,10 @@ def test_salted_join_equals_plain_join(spark):
     salted = sorted(tuple(r) for r in salted_join(events, lookup, "m", 8).select("m", "n", "w").collect())
     assert salted == plain
     assert sum(1 for r in plain if r[0] == "hot") == 400
+
+
+def test_json_trees_need_one_whole_document(spark):
+    from tidewatch.operators.jsonrec import json_trees
+    vals = [b'{"name":"a"}', b'{"name":"a"} xyz', b'[1,2]', b'"s"', b'{oops', b'', None, b'\xff"x"', b' 42 ']
+    got = [r[0] for r in json_trees(records(spark, vals)).selectExpr("to_json(value)").collect()]
+    assert got == ['{"name":"a"}', None, "[1,2]", '"s"', None, None, None, None, "42"]
