@@ -31,6 +31,7 @@ def test_space_tokens(spark, line, tokens):
 
 
 def test_order_decoding_rules(spark):
+    # Made-up order messages for this test, several deliberately corrupted.
     values = [
         b'{"id":"a","money":2.00,"state":"1","merchant_id":"m","trade_time":"2026-06-01 00:00:10"}',
         b'{"id":"b","money":"3.5","trade_time":"2026-06-01 00:00:10","extra":{"x":1}}',
@@ -73,6 +74,7 @@ def test_times_ignore_the_session_zone(spark):
 
 
 def test_utf8_replacement_follows_maximal_subparts(spark):
+    # Made-up byte strings with deliberately invalid UTF-8.
     raw = [b"ab\xffcd", b"\xe6\x97", b"\xed\xa0\x80x", b"\xf0\x9f\x98", b"", None, "straße 日志".encode()]
     got = [r[0] for r in spark.createDataFrame([(None if b is None else bytearray(b),) for b in raw], "b binary")
            .select(utf8_text(F.col("b"))).collect()]
@@ -80,6 +82,7 @@ def test_utf8_replacement_follows_maximal_subparts(spark):
 
 
 def test_error_rules(spark):
+    # Made-up log messages.
     texts = [b"disk ERROR", b"disk error", b"disk Error", b"TERRORS", b"terrors", None, b""]
     df = logs.decode_logs(records(spark, texts))
     kept = sorted(r["value"] for r in logs.error_messages(df).collect())
@@ -112,6 +115,7 @@ def test_int32_text(spark, text, value):
 
 
 def test_name_counts_hand_made(spark):
+    # Made-up person CSV lines, two of them malformed on purpose.
     lines = ["ann,21,2026-06-01 00:00:00", "ann,20,2026-06-01 00:09:59", "ann,30,2026-06-01 00:10:00",
              "bo,,2026-06-01 00:01:00", "bo,x,2026-06-01 00:02:00", "cy,40,bad", ""]
     df = spark.createDataFrame([(i, "f.csv", i, line) for i, line in enumerate(lines)],
@@ -127,6 +131,7 @@ def test_name_counts_hand_made(spark):
 
 
 def test_counts_keep_null_groups_and_window_edges(spark):
+    # Made-up order messages on window edges, with null groups.
     vals = [json.dumps({"bank_no": b, "term_type": t, "state": s, "trade_time": tt}).encode()
             for b, t, s, tt in [(None, None, None, "2026-06-01 00:00:59"), (None, None, None, "2026-06-01 00:01:00"),
                                 ("b", "t", "1", "2026-06-01 00:00:00")]]
@@ -170,6 +175,7 @@ def test_salted_join_equals_plain_join(spark):
 
 def test_json_trees_need_one_whole_document(spark):
     from tidewatch.operators.jsonrec import json_trees
+    # Made-up JSON values, some deliberately broken.
     vals = [b'{"name":"a"}', b'{"name":"a"} xyz', b'[1,2]', b'"s"', b'{oops', b'', None, b'\xff"x"', b' 42 ']
     got = [r[0] for r in json_trees(records(spark, vals)).selectExpr("to_json(value)").collect()]
     assert got == ['{"name":"a"}', None, "[1,2]", '"s"', None, None, None, None, "42"]

@@ -22,6 +22,7 @@ RECORD_DDL = ("kafka_offset bigint, topic string, kafka_partition int, kafka_ts
 
 
 def order_value(t, merchant="a", state="1", oid="o1", bank="b1"):
+    """A made-up order message for these tests."""
     return json.dumps({"id": oid, "money": 1.0, "state": state, "bank_no": bank, "agent_id": "g",
                        "merchant_id": merchant, "group_id": "x", "term_type": "t",
                        "trade_time": t}).encode()
@@ -265,6 +266,7 @@ def test_person_files_read_once_across_restarts(spark, scratch):
 def test_name_counts_run_side_by_side(spark, scratch):
     from tidewatch.streaming.runners import start_all
     folder = CsvFolder(scratch)
+    # Invented person lines for the test, two malformed on purpose.
     folder.add(["ann,21,2026-06-01 00:00:00", "ann,20,2026-06-01 00:09:59", "bo,,2026-06-01 00:01:00"])
     folder.add(["ann,30,2026-06-01 00:10:00", "bo,x,2026-06-01 00:02:00", "cy,40,bad"])
     out = os.path.join(scratch, "out")
@@ -288,7 +290,7 @@ def test_name_counts_run_side_by_side(spark, scratch):
 
 def test_arrival_stamped_word_counts(spark, scratch):
     folder = CsvFolder(scratch)
-    folder.add(["alpha Alpha alpha", "", "  "])
+    folder.add(["alpha Alpha alpha", "", "  "])  # invented text lines
     out = os.path.join(scratch, "out")
     from tidewatch.sources.files import line_files_stream
     lines = line_files_stream(spark, folder.path)
