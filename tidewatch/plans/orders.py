@@ -472,3 +472,59 @@ ORDER_LATEST_STATES_SQL = ORDER_EVENTS_SQL + """
 SELECT id, state, merchant_id, bank_no, money, trade_time, kafka_offset FROM order_events
 WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY trade_time DESC, kafka_offset DESC) = 1"""
+
+ORDER_UNKNOWN_FIELDS_SQL = ORDER_EVENTS_SQL + """, keyed AS (
+  SELECT DISTINCT kafka_offset, unnest(json_keys(jtxt)) AS field FROM doc WHERE json_type(jtxt) = 'OBJECT')
+SELECT field, count(*) AS records, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset
+FROM keyed
+WHERE field NOT IN ('id', 'money', 'state', 'bank_no', 'agent_id', 'merchant_id', 'group_id', 'term_type', 'trade_time')
+GROUP BY field"""
+
+ORDER_TOPIC_HEALTH_SQL = ORDER_EVENTS_SQL + """
+SELECT {'start': time_bucket(INTERVAL '1 hour', r.kafka_ts AT TIME ZONE 'UTC'),
+        'end': time_bucket(INTERVAL '1 hour', r.kafka_ts AT TIME ZONE 'UTC') + INTERVAL '1 hour'} AS "window",
+       r.kafka_partition, count(*) AS records, count(e.kafka_offset) AS decoded,
+       count(*) - count(e.kafka_offset) AS rejected,
+       CAST(max(floor((epoch_us(r.kafka_ts) - epoch_us(e.trade_time)) / 1000000.0)) AS BIGINT) AS max_delay_seconds
+FROM rec r LEFT JOIN order_events e ON r.kafka_offset = e.kafka_offset
+GROUP BY ALL"""
+
+ORDER_COUNTS_SLIDING_SQL = ORDER_EVENTS_SQL + """, pairs AS (
+  SELECT e.* FROM order_events e JOIN watched w ON e.merchant_id = w.merchant_id),
+starts AS (
+  SELECT merchant_id, time_bucket(INTERVAL '1 minute', trade_time) - to_minutes(t.k) AS s
+  FROM pairs CROSS JOIN range(5) AS t(k))
+SELECT {'start': s, 'end': s + INTERVAL '5 minutes'} AS "window", merchant_id AS "groupBy",
+       count(*) AS "count", 'merchant_id' AS "groupByType"
+FROM starts GROUP BY ALL"""
+
+ORDER_COUNT_ANOMALIES_SQL = ORDER_EVENTS_SQL + """, counts AS (
+  SELECT merchant_id, {'start': time_bucket(INTERVAL '1 minute', trade_time),
+                       'end': time_bucket(INTERVAL '1 minute', trade_time) + INTERVAL '1 minute'} AS "window",
+         count(*) AS "count"
+  FROM order_events WHERE merchant_id IS NOT NULL GROUP BY ALL),
+stats AS (
+  SELECT merchant_id, CAST(count(*) AS HUGEINT) AS n, CAST(sum("count") AS HUGEINT) AS s,
+         CAST(sum("count" * "count") AS HUGEINT) AS q, avg("count") AS mean, stddev_pop("count") AS sd
+  FROM counts GROUP BY merchant_id)
+SELECT c.merchant_id, c."window", c."count", st.mean AS mean, st.sd AS stddev, (c."count" - st.mean) / st.sd AS z
+FROM counts c JOIN stats st USING (merchant_id)
+WHERE st.n * st.q - st.s * st.s > 0 AND st.n * c."count" - st.s > 0
+  AND (st.n * c."count" - st.s) * (st.n * c."count" - st.s) > 9 * (st.n * st.q - st.s * st.s)"""
+
+MERCHANT_ORDER_COUNTS_LIVE_LOOKUP_SQL = ORDER_EVENTS_SQL + """, edits AS (
+  SELECT id, op, org_type, merchant_id, changed_at AS valid_from,
+         lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at, change_id) AS valid_to
+  FROM watch_changes),
+versions AS (
+  SELECT w.id, w.org_type, w.merchant_id, NULL::TIMESTAMPTZ AS valid_from, f.first_change AS valid_to
+  FROM watch_merchants w LEFT JOIN (SELECT id, min(changed_at) AS first_change FROM watch_changes GROUP BY id) f
+    ON w.id = f.id
+  UNION ALL
+  SELECT id, org_type, merchant_id, valid_from, valid_to FROM edits
+  WHERE op <> 'delete' AND (valid_to IS NULL OR valid_to > valid_from)),
+pairs AS (
+  SELECT e.* FROM order_events e JOIN versions v
+    ON e.merchant_id = v.merchant_id AND v.org_type = '1'
+   AND (v.valid_from IS NULL OR v.valid_from <= e.kafka_ts) AND (v.valid_to IS NULL OR e.kafka_ts < v.valid_to))""" + \
+    _minute_counts_sql("pairs", "merchant_id", "merchant_id")

@@ -52,7 +52,7 @@ WITH tokenized AS (
               ELSE string_split(rtrim(line, ' '), ' ') END AS tokens
   FROM socket_lines
 ), pairs AS (
-  SELECT arrived_at, unnest(tokens) AS word FROM tokenized
+  SELECT arrived_at, arrived_at AT TIME ZONE 'UTC' AS arrived_utc, unnest(tokens) AS word FROM tokenized
 )
 """
 
@@ -61,16 +61,16 @@ SOCKET_LINE_TOKENS_SQL = TOKENS_SQL + "SELECT arrived_at, connection, line, toke
 WORD_PAIRS_SQL = TOKENS_SQL + "SELECT arrived_at, word, CAST(1 AS INTEGER) AS n FROM pairs"
 
 WINDOW_WORD_COUNTS_SQL = TOKENS_SQL + """
-SELECT {'start': time_bucket(INTERVAL '5 seconds', arrived_at),
-        'end': time_bucket(INTERVAL '5 seconds', arrived_at) + INTERVAL '5 seconds'} AS "window",
+SELECT {'start': time_bucket(INTERVAL '5 seconds', arrived_utc),
+        'end': time_bucket(INTERVAL '5 seconds', arrived_utc) + INTERVAL '5 seconds'} AS "window",
        word, count(*) AS "count"
 FROM pairs GROUP BY ALL"""
 
 WORD_COUNTS_TOTAL_SQL = TOKENS_SQL + 'SELECT word, count(*) AS "count" FROM pairs GROUP BY word'
 
 TOP_WORDS_PER_MINUTE_SQL = TOKENS_SQL + """, counts AS (
-  SELECT {'start': time_bucket(INTERVAL '1 minute', arrived_at),
-          'end': time_bucket(INTERVAL '1 minute', arrived_at) + INTERVAL '1 minute'} AS "window",
+  SELECT {'start': time_bucket(INTERVAL '1 minute', arrived_utc),
+          'end': time_bucket(INTERVAL '1 minute', arrived_utc) + INTERVAL '1 minute'} AS "window",
          word, count(*) AS "count"
   FROM pairs WHERE word <> '' GROUP BY ALL)
 SELECT "window", CAST(row_number() OVER (PARTITION BY "window" ORDER BY "count" DESC, word) AS INTEGER) AS "rank",
