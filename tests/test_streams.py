@@ -381,3 +381,43 @@ def test_retried_batch_supersedes_its_earlier_attempt(spark, scratch):
     spark.createDataFrame([("x", 1)], "k string, count bigint").write.parquet(attempt_folder(log, 3))
     spark.createDataFrame([("y", 2)], "k string, count bigint").write.parquet(attempt_folder(log, 3))
     assert [tuple(r) for r in read_batches(spark, log, schema).collect()] == [("y", 2, 3)]
+
+
+def test_late_events_side_output_matches_batch(spark, small, scratch):
+    from tidewatch.streaming.tables import read_batches
+    feed = FileFeed(spark, RECORD_DDL, scratch)
+    _split_topic(spark, small, feed, 3)
+    maxima = streams.partition_max_table(spark, os.path.join(scratch, "maxima"))
+    out = os.path.join(scratch, "late")
+    run_until_done(streams.late_events_writer(feed.stream(), maxima, out, os.path.join(scratch, "ck"),
+                                              trigger=AVAILABLE_NOW))
+    want = order_jobs.late_order_events(spark, small)
+    assert bag(read_batches(spark, out, want.schema, False)) == bag(want)
+
+
+def test_dedup_stream_counts_equal_batch_when_copies_are_near(spark, small, scratch):
+    feed = FileFeed(spark, RECORD_DDL, scratch)
+    _split_topic(spark, small, feed, 2)
+    out = os.path.join(scratch, "out")
+    run_until_done(streams.dedup_bank_counts_writer(feed.stream(), out, os.path.join(scratch, "ck"),
+                                                    trigger=AVAILABLE_NOW))
+    batch = order_jobs.bank_order_counts_deduplicated(spark, small)
+    events = order_jobs.order_events_decoded(spark, small)
+    last = events.agg(F.max("trade_time")).first()[0]
+    closed = batch.filter(F.col("window.end") <= F.lit(last) - F.expr("INTERVAL 30 SECONDS"))
+    assert bag(spark.read.parquet(out)) == bag(closed)
+
+
+def test_transitions_state_survives_a_restart(spark, small, scratch):
+    snaps = spark.read.parquet(f"{small}/page_snapshots.parquet")
+    watches = spark.read.parquet(f"{small}/page_watches.parquet")
+    feed = FileFeed(spark, ",".join(f"{f.name} {f.dataType.simpleString()}" for f in snaps.schema), scratch)
+    times = sorted(r[0] for r in snaps.select("fetched_at").distinct().collect())
+    cut = times[len(times) // 2]
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    feed.add(snaps.filter(F.col("fetched_at") < cut))
+    run_until_done(streams.transitions_writer(feed.stream(), watches, out, ck, AVAILABLE_NOW))
+    feed.add(snaps.filter(F.col("fetched_at") >= cut))
+    run_until_done(streams.transitions_writer(feed.stream(), watches, out, ck, AVAILABLE_NOW))
+    got = spark.read.schema(streams.TRANSITION_SCHEMA).parquet(out)
+    assert bag(got) == bag(page_jobs.page_keyword_transitions(spark, small))

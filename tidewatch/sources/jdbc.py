@@ -34,3 +34,15 @@ def jdbc_query(spark: SparkSession, url: str, query: str, custom_schema: str, *,
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     return reader.load()
+
+
+# The watch-list lookup as a typed query: type and merchant of every row, with its id.
+WATCH_LOOKUP_QUERY = "SELECT org_type, merchant_id, id FROM filter_merchant_ids"
+WATCH_LOOKUP_SCHEMA = "org_type STRING, merchant_id STRING, id BIGINT"
+
+
+def watch_lookup(spark: SparkSession, url: str, *, query: str = WATCH_LOOKUP_QUERY,
+                 properties: dict[str, str] | None = None) -> DataFrame:
+    """The whole watch list from the database, typed, for enriching events with each
+    row's type and id (rename ``id`` before joining: order events have an ``id`` too)."""
+    return jdbc_query(spark, url, query, WATCH_LOOKUP_SCHEMA, properties=properties)

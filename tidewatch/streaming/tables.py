@@ -81,18 +81,21 @@ class MergeTable:
         """Write one micro-batch's rows, collapsed by key, as delta ``batch_id``."""
         self._rows(self.reduce(rows)).write.parquet(attempt_folder(f"{self.root}/delta", batch_id))
 
-    def _base(self) -> tuple[DataFrame | None, int]:
-        bases = committed_batches(self.spark, f"{self.root}/base", "upto")
+    def _base(self, before: int | None = None) -> tuple[DataFrame | None, int]:
+        bases = {u: f for u, f in committed_batches(self.spark, f"{self.root}/base", "upto").items()
+                 if before is None or u < before}
         if not bases:
             return None, -1
         upto = max(bases)
         return self.spark.read.schema(self.schema).parquet(bases[upto]), upto
 
-    def current(self) -> DataFrame:
-        """The table now: the latest base merged with every later delta."""
-        base, upto = self._base()
+    def current(self, before: int | None = None) -> DataFrame:
+        """The table now: the latest base merged with every later delta; with
+        ``before``, the table as batch ``before`` found it (earlier batches only)."""
+        base, upto = self._base(before)
         parts = [base] if base is not None else []
-        later = {b: f for b, f in committed_batches(self.spark, f"{self.root}/delta").items() if b > upto}
+        later = {b: f for b, f in committed_batches(self.spark, f"{self.root}/delta").items()
+                 if b > upto and (before is None or b < before)}
         if later:
             parts.append(self.spark.read.schema(self.schema).parquet(*later.values()))
         if not parts:
@@ -119,6 +122,13 @@ def add_counts(keys: list[str], value: str = "count") -> Reducer:
     return reduce
 
 
+def keep_max(keys: list[str], value: str) -> Reducer:
+    """Reducer: the greatest ``value`` per key."""
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max(value).alias(value))
+    return reduce
+
+
 def keep_latest(key: str, order: list[str]) -> Reducer:
     """Reducer: per key, the row greatest by ``order`` wins, whatever arrived first."""
     def reduce(rows: DataFrame) -> DataFrame:
