@@ -1,6 +1,8 @@
 """Physical plan checks: pushdown, pruning, broadcast sides and no Python in the hot path."""
 
+import contextlib
 import inspect
+import io
 
 import pytest
 
@@ -14,7 +16,11 @@ BATCH_JOBS = [(name, fn) for mod in (orders, logs, text, people, pages)
 
 
 def plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name,job", BATCH_JOBS, ids=[n for n, _ in BATCH_JOBS])
@@ -28,7 +34,7 @@ def test_watch_filter_and_columns_reach_the_scan(spark, small):
     assert "EqualTo(org_type,1)" in p
     assert "BroadcastHashJoin" in p and "BroadcastExchange" in p
     scan = [line for line in p.splitlines() if "order_messages" in line][0]
-    assert "ReadSchema: struct<value:binary>" in scan
+    assert "ReadSchema: struct<value:binary>" in scan, scan
 
 
 def test_json_parsed_once(spark, small):
@@ -37,9 +43,13 @@ def test_json_parsed_once(spark, small):
 
 
 def test_broadcast_only_when_small(spark):
-    df = spark.range(100)
-    assert "broadcast" in broadcast_if_small(df, 100)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in broadcast_if_small(df, 99)._jdf.queryExecution().logical().toString().lower()
+    big, small = spark.range(100000).withColumnRenamed("id", "k"), spark.range(100).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(big.join(broadcast_if_small(small, 100), "k"))
+        assert "BroadcastHashJoin" not in plan(big.join(broadcast_if_small(small, 99), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_top_k_limits_before_the_shuffle(spark, small):
