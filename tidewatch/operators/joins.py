@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidewatch.schemas import ATTEMPT_STATE, SUCCESS_STATE
 
-# Lookup sides up to this many rows are broadcast to every task; beyond it the join
-# shuffles both sides on the key and AQE splits skewed key partitions.
+# Lookup sides up to this many rows are broadcast to every task; beyond it a batch join
+# shuffles both sides on the key and AQE splits skewed key partitions, and a stream
+# join is salted (see join_lookup).
 BROADCAST_MAX_ROWS = 2_000_000
 
 
