@@ -421,3 +421,24 @@ def test_transitions_state_survives_a_restart(spark, small, scratch):
     run_until_done(streams.transitions_writer(feed.stream(), watches, out, ck, AVAILABLE_NOW))
     got = spark.read.schema(streams.TRANSITION_SCHEMA).parquet(out)
     assert bag(got) == bag(page_jobs.page_keyword_transitions(spark, small))
+
+
+def test_lookup_edits_reach_later_batches_only(spark, scratch):
+    """Send a and b; add b to the watch list; send b again: a and the second b count."""
+    feed = FileFeed(spark, RECORD_DDL, scratch)
+    watch_dir = os.path.join(scratch, "watch")
+    ddl = "id bigint, org_type string, merchant_id string"
+    spark.createDataFrame([(1, "1", "a")], ddl).write.parquet(watch_dir)
+    table = streams.count_table(spark, os.path.join(scratch, "table"))
+    ck = os.path.join(scratch, "ck")
+
+    def watch():
+        return spark.read.schema(ddl).parquet(watch_dir)
+
+    feed.add([rec(0, order_value("2026-06-01 00:00:10", "a")), rec(1, order_value("2026-06-01 00:00:11", "b"))])
+    run_until_done(streams.incremental_counts_writer(feed.stream(), watch, table, ck, AVAILABLE_NOW))
+    spark.createDataFrame([(2, "1", "b")], ddl).write.mode("append").parquet(watch_dir)
+    feed.add([rec(2, order_value("2026-06-01 00:00:12", "b"))])
+    run_until_done(streams.incremental_counts_writer(feed.stream(), watch, table, ck, AVAILABLE_NOW))
+    got = sorted((r["groupBy"], r["count"]) for r in table.current().collect())
+    assert got == [("a", 1), ("b", 1)]
