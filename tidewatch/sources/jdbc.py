@@ -37,7 +37,7 @@ def jdbc_query(spark: SparkSession, url: str, query: str, custom_schema: str, *,
 
 
 # The watch-list lookup as a typed query: type and merchant of every row, with its id.
-WATCH_LOOKUP_QUERY = "SELECT org_type, merchant_id, id FROM filter_merchant_ids"
+WATCH_LOOKUP_QUERY = "SELECT org_type, merchant_id, id FROM watch_merchants"
 WATCH_LOOKUP_SCHEMA = "org_type STRING, merchant_id STRING, id BIGINT"
 
 
