@@ -9,6 +9,7 @@ from tidewatch.functions.codecs import utc_time
 from tidewatch.functions.csvline import csv_fields, field_value, int32_text
 from tidewatch.operators.windows import window_counts
 
+# The person files' counting window.
 PERSON_WINDOW = "10 minutes"
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidewatch.schemas import ATTEMPT_STATE, SUCCESS_STATE
 
+# The order monitor's tumbling window and its watermark delay: a minute closes once
+# the latest trade time is 30 seconds past its end.
 ORDER_WINDOW = "1 minute"
 ORDER_DELAY = "30 seconds"
 
