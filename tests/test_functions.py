@@ -179,3 +179,19 @@ def test_json_trees_need_one_whole_document(spark):
     vals = [b'{"name":"a"}', b'{"name":"a"} xyz', b'[1,2]', b'"s"', b'{oops', b'', None, b'\xff"x"', b' 42 ']
     got = [r[0] for r in json_trees(records(spark, vals)).selectExpr("to_json(value)").collect()]
     assert got == ['{"name":"a"}', None, "[1,2]", '"s"', None, None, None, None, "42"]
+
+
+def test_command_line_lists_and_runs_a_job(small, tmp_path):
+    import os
+    import subprocess
+    import sys
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=root)
+    listed = subprocess.run([sys.executable, "-m", "tidewatch", "list"], capture_output=True, text=True,
+                            env=env, timeout=120, check=True).stdout
+    assert "merchant_order_counts\t" in listed and "page_watch_status\t" in listed
+    out = str(tmp_path / "counts")
+    subprocess.run([sys.executable, "-m", "tidewatch", "run", "watch_list_current", "--tables", small,
+                    "--out", out, "--master", "local[2]"], capture_output=True, text=True, env=env,
+                   timeout=300, check=True)
+    assert any(f.endswith(".parquet") for f in os.listdir(out))
