@@ -7,9 +7,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job here relies on: event times are UTC, AQE re-plans joins and
-# coalesces shuffles at run time, and skewed join partitions are split.
+# Settings the jobs are tuned for: UTC display of event times, AQE re-planning joins
+# and coalescing shuffles at run time, skewed join partitions split, RocksDB for large
+# stream state, and checkpoint files removed once their data is no longer referenced.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -64,6 +66,8 @@ def materialize(frame):
     For a small projection of an expensive input that a job uses in two branches
     (a self-join, a scan joined with its own summary): the input is computed once,
     and the lineage is cut, so a lost executor recomputes from the written rows.
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints`` on (as in
+    :data:`DEFAULT_CONF`), Spark removes the files once the frame is no longer used.
     """
     checkpoint_root(frame.sparkSession)
     return frame.checkpoint(eager=True)
