@@ -126,6 +126,8 @@ def test_kafka_messages_match_counts(spark, folder):
 def test_rates_and_amounts(spark, folder):
     evs = brute.events(folder)
     assert bag(orders.order_success_rates(spark, folder)) == rounded(brute.success_rates(evs, "bank_no", 86400))
+    assert bag(orders.order_success_rates_by_terminal(spark, folder)) == rounded(
+        brute.success_rates(evs, "term_type", 60))
     paired = [e for e, _ in brute.watched_pairs(evs, folder)]
     rates = brute.success_rates(paired, "merchant_id", 60)
     assert bag(orders.merchant_success_rates(spark, folder)) == rounded(rates)

@@ -186,6 +186,12 @@ def order_success_rates(spark: SparkSession, folder: str) -> DataFrame:
     return success_counts(_events(spark, folder), ["bank_no"], window="1 day")
 
 
+def order_success_rates_by_terminal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-minute success rate per terminal type over all merchants, to tell a failing
+    terminal channel from a failing merchant."""
+    return success_counts(_events(spark, folder), ["term_type"], window="1 minute")
+
+
 def merchant_success_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per-minute success rate of each watched merchant."""
     paired = watched_events_of(_events(spark, folder), _watch(spark, folder))
@@ -413,6 +419,8 @@ FROM {source} GROUP BY ALL"""
 
 ORDER_SUCCESS_RATES_SQL = ORDER_EVENTS_SQL + _rates_sql("order_events", "bank_no", "1 day")
 
+ORDER_SUCCESS_RATES_BY_TERMINAL_SQL = ORDER_EVENTS_SQL + _rates_sql("order_events", "term_type", "1 minute")
+
 MERCHANT_SUCCESS_RATES_SQL = ORDER_EVENTS_SQL + ", pairs AS (SELECT e.* FROM order_events e JOIN watched w " \
     "ON e.merchant_id = w.merchant_id)" + _rates_sql("pairs", "merchant_id", "1 minute")
 
