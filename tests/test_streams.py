@@ -390,7 +390,7 @@ def test_late_events_side_output_matches_batch(spark, small, scratch):
     maxima = streams.partition_max_table(spark, os.path.join(scratch, "maxima"))
     out = os.path.join(scratch, "late")
     run_until_done(streams.late_events_writer(feed.stream(), maxima, out, os.path.join(scratch, "ck"),
-                                              trigger=AVAILABLE_NOW))
+                                              trigger=AVAILABLE_NOW, compact_every=2))
     want = order_jobs.late_order_events(spark, small)
     assert bag(read_batches(spark, out, want.schema, False)) == bag(want)
 
