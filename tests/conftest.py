@@ -1,3 +1,5 @@
+"""Shared fixtures: one local Spark session, and the table folders under TEST_DATA_DIR."""
+
 import os
 import sys
 

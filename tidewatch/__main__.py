@@ -28,6 +28,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse ``argv`` and list the jobs or run one; returns the exit code."""
     parser = argparse.ArgumentParser(prog="tidewatch", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

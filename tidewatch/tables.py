@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` lives in ``folder`` (a Parquet file or folder of files)."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
