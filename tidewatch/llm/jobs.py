@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import decontaminate, langid, linededup, packing, simhash
+from tidewatch.llm import decontaminate, embeddings, langid, linededup, packing, simhash, substrings
 from tidewatch.tables import read_table
 
 
@@ -42,3 +42,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document's tokens lie in training sequences of 2,048 tokens."""
     return packing.pack(read_table(spark, folder, "documents"), with_ids=False)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more, and which vector of each is kept."""
+    return embeddings.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words left in each document once passages of earlier documents are cut, with their checksum."""
+    return substrings.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
