@@ -9,21 +9,23 @@ from tokenizers import Tokenizer
 
 from tidewatch.llm import packing
 
-PATH = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+PATH = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+PLAIN = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def test_encoder_equals_tokenizer(odd_rows):
-    with open(PATH, encoding="utf-8") as file:
-        encoder = packing.Encoder(file.read())
-    plain = Tokenizer.from_file(PATH)
+    """The vocabulary's other form, in another library, gives the same ids."""
+    with open(PATH, "rb") as file:
+        encoder = packing.encoding(file.read())
+    plain = Tokenizer.from_file(PLAIN)
     more = ["it's  two   spaces\n\n\n x\t\ty ", "İ ǅ 日本語 🙂‍🙂", "a<|endoftext|>b", "1234 56.7 %%% ###", "\r\n   　a", "'ll 'LL"]
     for text in more + [t for _, t in odd_rows if t]:
-        assert np.frombuffer(encoder(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text, allowed_special="all") == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_round_trip(documents, odd_rows):
     found = packing.pack(documents(odd_rows).repartition(3), PATH, 256).collect()
-    plain, sequences, texts = Tokenizer.from_file(PATH), defaultdict(list), defaultdict(list)
+    plain, sequences, texts = Tokenizer.from_file(PLAIN), defaultdict(list), defaultdict(list)
     for r in found:
         assert len(r["ids"]) == r["length"] and zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"]
         sequences[r["sequence_id"]].append((r["offset"], r["length"]))

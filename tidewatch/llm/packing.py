@@ -8,88 +8,68 @@ partitions' totals, one row each, turn these into global offsets; the second pas
 
 from __future__ import annotations
 
-import json
+import base64
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tidewatch.llm.common import stored
 
-TOKENIZER = "byte_bpe_50k.json"
+# A byte-level vocabulary, one base64 token and its id a line.
+VOCABULARY = "byte_bpe_50k.tiktoken"
 END = 1
-# The tokenizer splits texts like this before it merges bytes, so that equal pieces get equal ids.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Pieces whose ids a task remembers.
-KNOWN = 300_000
-
-
-class Encoder:
-    """Token ids of texts as little-endian 32-bit integers, with the ids of frequent pieces remembered."""
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [token["content"] for token in json.loads(definition).get("added_tokens", [])]
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __call__(self, text: str) -> bytes:
-        if any(token in text for token in self.special):
-            return self._ids(text)
-        known, out, pieces = self.known, [], PIECES.findall(text)
-        for piece in pieces:
-            ids = known.get(piece)
-            if ids is None:
-                if len(known) >= KNOWN:
-                    known.clear()
-                ids = self._ids(piece)
-                if len(piece) < 64:
-                    known[piece] = ids
-            out.append(ids)
-        return b"".join(out)
-
-
-def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """(doc_id, part, start, ids): each document's ids and end mark, and its offset in its partition's stream."""
-    with open(tokenizer, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+@lru_cache(maxsize=1)
+def encoding(vocabulary: bytes) -> tiktoken.Encoding:
+    """The encoder of a vocabulary file; the end-of-text token follows the vocabulary's last id."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
+
+
+def tokenize(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """(doc_id, part, start, ids): each document's ids and end mark, and its offset in its partition's stream.
+
+    The ids are kept as 16-bit integers, which hold vocabularies of up to 65,536 tokens.
+    """
+    with open(vocabulary, "rb") as file:
+        tokens = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, offset = Encoder(definition.value), TaskContext.get().partitionId(), 0
-        end = np.array([END], "<u4").tobytes()
+        encoder, part, offset = encoding(tokens.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for begin in range(0, len(batch), 500):
-                rows = batch.iloc[begin: begin + 500]
-                ids = [encoder(text or "") + end for text in rows["text"]]
-                sizes = np.array([len(i) // 4 for i in ids], np.int64)
-                starts = offset + np.cumsum(sizes) - sizes
+            for begin in range(0, len(batch), 1000):
+                rows = batch.iloc[begin: begin + 1000]
+                ids = [np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), END).astype("<u2")
+                       for text in rows["text"]]
+                sizes = np.array([len(i) for i in ids], np.int64)
+                yield pd.DataFrame({"doc_id": rows["doc_id"].array, "part": part,
+                                    "start": offset + np.cumsum(sizes) - sizes, "ids": [i.tobytes() for i in ids]})
                 offset += int(sizes.sum())
-                # Ids of this vocabulary fit 16 bits.
-                yield pd.DataFrame({"doc_id": rows["doc_id"].array, "part": part, "start": starts,
-                                    "ids": [np.frombuffer(i, "<u4").astype("<u2").tobytes() for i in ids]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(encode, f"doc_id {kind}, part long, start long, ids binary")
 
 
-def pack(docs: DataFrame, tokenizer: str | None = None, length: int = 2048, with_ids: bool = True) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str | None = None, length: int = 2048, with_ids: bool = True) -> DataFrame:
     """One row for each piece of a document in a sequence of at most ``length`` tokens.
 
     Returns doc_id, start (the document's ids before the piece), length, ids_crc32 (over the
     ids as little-endian 32-bit integers), doc_tokens, sequence_id, offset (in the sequence)
     and, if asked for, the ids. A null text counts as empty and has its end mark only. Each row
-    of ``docs`` is packed once, repeated ones too.
+    of ``docs`` is packed once, repeated ones too. ``vocabulary`` is the path of a vocabulary
+    file; without it, the one in the folder that TOKENIZER_DIR names is taken.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     streams = stored(tokenize(docs, path))
     totals = streams.groupBy("part").agg(F.max(F.col("start") + F.length("ids") / 2).cast("long").alias("n")).collect()
     base, bases = 0, {}
