@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import decontaminate, embeddings, langid, linededup, packing, simhash, substrings
+from tidewatch.llm import (decontaminate, embeddings, langid, linededup, packing, quality, simhash, substrings, surrogates,
+                           toxicity)
 from tidewatch.tables import read_table
 
 
@@ -53,3 +56,27 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """Words left in each document once passages of earlier documents are cut, with their checksum."""
     return substrings.remove_repeats(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learnt from three quarters of the labelled ones."""
+    learn = outside_fold(4, 2)
+    found = quality.with_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), learn)
+    return found.select("doc_id", (~learn).alias("held_out"), "text_score", "page_score", "score",
+                        (F.col("score") >= 0.5).alias("keep"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document and its toxic spans, learnt from three quarters of the labelled ones."""
+    learn = outside_fold(4, 2)
+    found = toxicity.with_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), learn)
+    return found.select("doc_id", (~learn).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "spans")
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with personal data and secrets replaced.
+
+    The key comes from the setting spark.tidewatch.surrogateKey; without it, each run makes its own.
+    """
+    key = spark.conf.get("spark.tidewatch.surrogateKey", None) or secrets.token_hex(32)
+    return surrogates.with_surrogates(read_table(spark, folder, "documents"), key.encode())
