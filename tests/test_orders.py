@@ -290,3 +290,16 @@ def test_sliding_counts(spark, folder):
             want[((s, s + timedelta(minutes=5)), e["merchant_id"])] += 1
     got = bag(orders.order_counts_sliding(spark, folder))
     assert got == Counter({(w, m, n, "merchant_id"): 1 for (w, m), n in want.items()})
+
+
+def test_success_rate_drops(spark, folder):
+    """Against sums in plain Python over the per-minute rates."""
+    rates = orders.merchant_success_rates(spark, folder).collect()
+    total = {}
+    for r in rates:
+        a, s = total.get(r["merchant_id"], (0, 0))
+        total[r["merchant_id"]] = (a + r["attempts"], s + r["successes"])
+    want = {(r["window"]["start"], r["merchant_id"]) for r in rates if r["attempts"] >= 2
+            and r["successes"] / r["attempts"] < 0.9 * total[r["merchant_id"]][1] / total[r["merchant_id"]][0]}
+    found = orders.merchant_success_rate_drops(spark, folder, min_attempts=2, share=0.9).collect()
+    assert want and {(r["window"]["start"], r["merchant_id"]) for r in found} == want and len(found) == len(want)

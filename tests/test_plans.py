@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from tidewatch.operators.joins import broadcast_if_small
+from tidewatch.operators.joins import join_lookup
 from tidewatch.plans import logs, orders, pages, people, text
 
 BATCH_JOBS = [(name, fn) for mod in (orders, logs, text, people, pages)
@@ -39,27 +39,18 @@ def test_watch_filter_and_columns_reach_the_scan(spark, small):
 
 def test_json_parsed_once(spark, small):
     p = plan(orders.merchant_order_counts(spark, small))
-    assert p.count("from_json(") == 1
+    # Besides, a record that isn't an order is tested for being JSON at all.
+    assert p.count("from_json(ArrayType(StructType") == 1 and p.count("from_json(") == 2
 
 
 def test_broadcast_only_when_small(spark):
-    big, small = spark.range(100000).withColumnRenamed("id", "k"), spark.range(100).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in plan(big.join(broadcast_if_small(small, 100), "k"))
-        assert "BroadcastHashJoin" not in plan(big.join(broadcast_if_small(small, 99), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    """Spark decides by bytes; no job runs while the plan is built."""
+    events = spark.range(100_000_000).withColumnRenamed("id", "k")
+    large, small = (spark.range(n).withColumnRenamed("id", "k") for n in (50_000_000, 100))
+    assert "BroadcastHashJoin" in plan(join_lookup(events, small, "k"))
+    assert "SortMergeJoin" in plan(join_lookup(events, large, "k"))
 
 
 def test_top_k_limits_before_the_shuffle(spark, small):
     p = plan(orders.merchant_top_counts(spark, small))
     assert "WindowGroupLimit" in p
-
-
-def test_spread_only_when_fewer_splits_than_cores(spark):
-    from tidewatch.tables import spread_small_input
-    many = spark.range(0, 1000, 1, 16)
-    one = spark.range(0, 1000, 1, 1)
-    assert "RoundRobinPartitioning" not in plan(spread_small_input(many, 8))
-    assert "RoundRobinPartitioning(8)" in plan(spread_small_input(one, 8))

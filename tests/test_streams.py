@@ -15,6 +15,7 @@ from tidewatch.operators import orders
 from tidewatch.plans import orders as order_jobs
 from tidewatch.plans import pages as page_jobs
 from tidewatch.plans import streams
+from tidewatch.streaming.tables import read_batches
 from tidewatch.streaming.runners import AVAILABLE_NOW, run_until_done
 
 RECORD_DDL = ("kafka_offset bigint, topic string, kafka_partition int, kafka_ts timestamp, "
@@ -197,7 +198,7 @@ def test_transitions_keep_state_across_batches(spark, small, scratch):
     out = os.path.join(scratch, "out")
     run_until_done(streams.transitions_writer(feed.stream(), watches, out, os.path.join(scratch, "ck"),
                                               AVAILABLE_NOW))
-    got = spark.read.schema(streams.TRANSITION_SCHEMA).parquet(out)
+    got = read_batches(spark, out, streams.TRANSITION_SCHEMA, with_batch_id=False)
     assert bag(got) == bag(page_jobs.page_keyword_transitions(spark, small))
 
 
@@ -419,7 +420,7 @@ def test_transitions_state_survives_a_restart(spark, small, scratch):
     run_until_done(streams.transitions_writer(feed.stream(), watches, out, ck, AVAILABLE_NOW))
     feed.add(snaps.filter(F.col("fetched_at") >= cut))
     run_until_done(streams.transitions_writer(feed.stream(), watches, out, ck, AVAILABLE_NOW))
-    got = spark.read.schema(streams.TRANSITION_SCHEMA).parquet(out)
+    got = read_batches(spark, out, streams.TRANSITION_SCHEMA, with_batch_id=False)
     assert bag(got) == bag(page_jobs.page_keyword_transitions(spark, small))
 
 

@@ -27,31 +27,43 @@ def utc_time(text: Column, pattern: str = TIME_PATTERN) -> Column:
 
     The parser is strict (no 2026-06-31, no 25:61, no padding). The zone is written
     into the text before parsing, so the result does not depend on the session zone.
+    Text longer or shorter than the pattern, such as a five-digit year, gives null.
     """
-    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
+    return F.when(F.length(text) == len(pattern),
+                  F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z")))
+
+
+# Spark's JSON reader also takes single quotes and NaN unless told not to.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Follows the text inside the brackets; it is read only if nothing in the text ends them early.
+_LAST = '{"_end":"1"}'
+
+
+def _in_brackets(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f",{_LAST}]"))
 
 
 def json_documents(text: Column, fields: list[tuple[str, str]]) -> Column:
-    """Parse ``text`` wrapped in brackets as an array of structs of the named fields.
+    """Parse ``text`` and an end mark, in brackets, as an array of structs of the named fields.
 
     The text must be valid JSON throughout, so trailing text or a second value make
     the whole parse null; :func:`single_object` then picks out exactly one object.
     Field names match exactly, including case; unknown fields are ignored.
     """
     struct = ",".join(f"`{name}`:{kind}" for name, kind in fields)
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{struct}>>")
+    return F.from_json(_in_brackets(text), f"array<struct<{struct},_end:string>>", _STRICT)
 
 
 def single_object(documents: Column) -> Column:
     """The one object of :func:`json_documents`' result, else null (several values,
     an array, string, number or literal)."""
-    return F.when(F.size(documents) == 1, documents[0])
+    return F.when((F.size(documents) == 2) & (F.get(documents, F.lit(1))["_end"] == "1"), F.get(documents, F.lit(0)))
 
 
 def is_json_document(text: Column) -> Column:
     """True when ``text`` holds exactly one JSON value of any kind."""
-    return F.coalesce(
-        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    values = F.from_json(_in_brackets(text), "array<string>", _STRICT)
+    return F.coalesce(F.get(values, F.lit(1)) == _LAST, F.lit(False))
 
 
 def decimal_from_text(text: Column, precision: int = 18, scale: int = 2) -> Column:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 # One field after its comma: either wholly wrapped in double quotes (commas allowed
 # inside, a doubled quote standing for one quote) and ending at a comma or the end of
 # the line, or any run of characters up to the next comma. The line gets a leading
-# comma so that every match consumes its separator and none is empty.
-_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+# comma so that every match consumes its separator and none is empty. The quantifiers never
+# give back what they took, so a field's length costs no stack.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
+_QUOTED = r'\A"(?:[^"]++|"")*+"\z'
 
 
 def csv_fields(line: Column) -> Column:
@@ -20,7 +21,7 @@ def csv_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Remove wrapping quotes and undouble inner quotes of a wholly quoted field."""
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+    inner = F.regexp_replace(F.regexp_extract(field, r'(?s)\A"(.*)"\z', 1), '""', '"')
     return F.when(field.rlike(_QUOTED), inner).otherwise(field)
 
 
@@ -31,4 +32,4 @@ def field_value(fields: Column, position: int) -> Column:
 
 def int32_text(text: Column) -> Column:
     """An optional minus sign and digits that fit a 32-bit integer, else null."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("int"))

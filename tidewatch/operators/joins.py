@@ -7,39 +7,19 @@ from pyspark.sql import functions as F
 
 from tidewatch.schemas import ATTEMPT_STATE, SUCCESS_STATE
 
-# Lookup sides up to this many rows are broadcast to every task; beyond it a batch join
-# shuffles both sides on the key and AQE splits skewed key partitions, and a stream
-# join is salted (see join_lookup).
-BROADCAST_MAX_ROWS = 2_000_000
 
-
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast of ``lookup`` only after checking it has at most ``max_rows``.
-
-    The check is one count of the lookup (a database table or a small file). It is
-    made when the plan is built, so a streaming query decides once, at its start.
-    """
-    if lookup.isStreaming:
-        return lookup
-    return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
-
-
-def join_lookup(events: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
-                max_rows: int = BROADCAST_MAX_ROWS, salts: int = 32) -> DataFrame:
-    """Equi-join ``events`` with ``lookup`` on ``key``; the key appears once.
+def join_lookup(events: DataFrame, lookup: DataFrame, key: str, salts: int = 32) -> DataFrame:
+    """Inner equi-join of ``events`` with ``lookup`` on ``key``; the key appears once.
 
     Null keys never match. A key listed twice in the lookup pairs twice, since this
-    is a join and not a membership test. A lookup of at most ``max_rows`` rows is
-    broadcast. Beyond that, a batch join shuffles and lets AQE split skewed key
-    partitions; a stream-static join, which AQE does not re-plan, is salted so that
-    a hot key spreads over ``salts`` tasks.
+    is a join and not a membership test. In a batch, Spark broadcasts a lookup that is
+    small in bytes and otherwise splits skewed keys at run time. It doesn't re-plan
+    streams, so there the lookup is salted, and a hot key spreads over ``salts`` tasks
+    however long the list grows.
     """
-    small = not lookup.isStreaming and lookup.limit(max_rows + 1).count() <= max_rows
-    if small:
-        return events.join(F.broadcast(lookup), on=key, how=how)
-    if events.isStreaming and how == "inner" and salts > 1:
+    if events.isStreaming:
         return salted_join(events, lookup, key, salts)
-    return events.join(lookup, on=key, how=how)
+    return events.join(lookup, on=key)
 
 
 def salted_join(events: DataFrame, lookup: DataFrame, key: str, salts: int) -> DataFrame:

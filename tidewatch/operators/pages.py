@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.codecs import utf8_text
-from tidewatch.operators.joins import broadcast_if_small
 from tidewatch.session import materialize
 
 
@@ -43,12 +42,12 @@ def keyword_alerts(snapshots: DataFrame, keyword: str, sender: str, recipients:
 def watched_snapshots(snapshots: DataFrame, watches: DataFrame) -> DataFrame:
     """Each snapshot paired with every watch of its exact url, with ``matched``.
 
-    The watch table is broadcast after a size check, so the bodies never shuffle,
-    and the bodies are dropped as soon as the keyword test is done.
+    Spark broadcasts a watch table that is small in bytes, and the bodies are dropped as
+    soon as the keyword test is done.
     """
     w = watches.select("watch_id", F.col("url").alias("_wurl"), "keyword", "sender",
                        "recipients", "subject")
-    joined = snapshots.join(broadcast_if_small(w), snapshots["url"] == F.col("_wurl"), "inner")
+    joined = snapshots.join(w, snapshots["url"] == F.col("_wurl"), "inner")
     return (joined.withColumn("matched", shows(utf8_text(F.col("body")), F.col("keyword")))
             .drop("_wurl", "body"))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from tidewatch.schemas import WATCHED_TYPE
 
 
@@ -83,16 +82,15 @@ def watch_list_history(watch: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def join_history(events: DataFrame, history: DataFrame, at: str = "kafka_ts",
-                 watched_type: str = WATCHED_TYPE, max_rows: int | None = None) -> DataFrame:
+                 watched_type: str = WATCHED_TYPE) -> DataFrame:
     """Pair each event with every watched version of its merchant in force at ``at``.
 
     An as-of join: equality on the merchant plus the version's span around ``at``.
-    The history is broadcast after a size check, so the events never shuffle for it.
+    Spark broadcasts a history that is small in bytes, so that the events don't shuffle.
     """
     watched = (history.filter(F.col("org_type") == watched_type)
                .select(F.col("merchant_id").alias("_wm"), F.col("org_type"),
                        "valid_from", "valid_to"))
-    watched = broadcast_if_small(watched, max_rows or BROADCAST_MAX_ROWS)
     t = F.col(at)
     cond = ((F.col("merchant_id") == F.col("_wm"))
             & (F.col("valid_from").isNull() | (F.col("valid_from") <= t))

@@ -21,7 +21,7 @@ from tidewatch.tables import read_table
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "order_messages", spread=True)
+    return read_table(spark, folder, "order_messages")
 
 
 def _watch(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +137,7 @@ def order_counts_all_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     One pass: each event carries how often its merchant is listed (0 when unwatched),
     counts once for its bank and that many times for its merchant.
     """
-    listings = joins.broadcast_if_small(watchlist.watch_multiplicity(_watch(spark, folder)))
+    listings = watchlist.watch_multiplicity(_watch(spark, folder))
     events = _events(spark, folder).join(listings, "merchant_id", "left")
     return count_by_dimensions(events, {
         "merchant_id": F.coalesce(F.col("listings"), F.lit(0)),
@@ -206,6 +206,17 @@ def success_rate_alerts(spark: SparkSession, folder: str, threshold: float = 0.5
     return rates.filter((F.col("attempts") >= min_attempts) & (F.col("success_rate") < threshold))
 
 
+def merchant_success_rate_drops(spark: SparkSession, folder: str, min_attempts: int = 5,
+                                share: float = 0.5) -> DataFrame:
+    """Minutes with at least ``min_attempts`` attempts where a watched merchant's success rate
+    is below ``share`` of its own usual rate, that over all its minutes together."""
+    rates = merchant_success_rates(spark, folder)
+    usual = rates.groupBy("merchant_id").agg((F.sum("successes") / F.sum("attempts")).alias("usual_rate"))
+    return (rates.filter(F.col("attempts") >= min_attempts).join(usual, "merchant_id")
+            .filter(F.col("success_rate") < share * F.col("usual_rate"))
+            .select("window", "merchant_id", "attempts", "successes", "success_rate", "usual_rate"))
+
+
 def order_amounts_per_bank(spark: SparkSession, folder: str) -> DataFrame:
     """Per-minute count and exact total of successful order amounts per bank."""
     ok = _events(spark, folder).filter(F.col("state") == SUCCESS_STATE)
@@ -217,7 +228,7 @@ def order_amounts_per_bank(spark: SparkSession, folder: str) -> DataFrame:
 def merchant_top_counts(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` watched merchants with most events per hour (each event once)."""
     watched = watchlist.watched_merchant_ids(_watch(spark, folder))
-    events = _events(spark, folder).join(joins.broadcast_if_small(watched), "merchant_id", "left_semi")
+    events = _events(spark, folder).join(watched, "merchant_id", "left_semi")
     counts = (events.groupBy(F.window("trade_time", "1 hour").alias("window"), "merchant_id")
               .agg(F.count("*").alias("count")))
     top = ranking.top_per_group(counts, ["window"],

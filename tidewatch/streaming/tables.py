@@ -30,21 +30,16 @@ def attempt_folder(root: str, batch_id: int, name: str = "batch_id") -> str:
 def committed_batches(spark: SparkSession, root: str, name: str = "batch_id") -> dict[int, str]:
     """``{batch id: folder of its newest attempt}`` for the batches under ``root``.
 
-    Taken from the file listing: Spark moves a job's files into place only when the
-    job commits, so a folder with data files is a finished attempt.
+    An attempt counts once its job has committed, which leaves a _SUCCESS file; a root
+    that doesn't exist yet has no batches, and any other failure to list it is raised.
     """
-    try:
-        files = spark.read.parquet(root).inputFiles()
-    except Exception:
-        return {}
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}=*/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
     newest: dict[int, int] = {}
-    for f in files:
-        parts = f.split("/")
-        batch = [p for p in parts if p.startswith(f"{name}=")]
-        attempt = [p for p in parts if p.startswith("attempt=")]
-        if batch and attempt:
-            b, a = int(batch[-1].split("=", 1)[1]), int(attempt[-1].split("=", 1)[1])
-            newest[b] = max(newest.get(b, a), a)
+    for status in found:
+        attempt = status.getPath().getParent()
+        batch = int(attempt.getParent().getName().split("=", 1)[1])
+        newest[batch] = max(newest.get(batch, 0), int(attempt.getName().split("=", 1)[1]))
     return {b: f"{root.rstrip('/')}/{name}={b}/attempt={a}" for b, a in newest.items()}
 
 

@@ -10,38 +10,19 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Batch read of ``<folder>/<name>.parquet``; see :func:`spread_small_input`."""
-    frame = spark.read.parquet(table_path(folder, name))
-    return spread_small_input(frame) if spread else frame
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Batch read of ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(table_path(folder, name))
 
 
-def spread_small_input(frame: DataFrame, target: int | None = None) -> DataFrame:
-    """Give a scan with fewer splits than the session has cores one partition per core.
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """The same table as a file stream, each Parquet file one more input.
 
-    A large table already has many more splits than cores and is returned unchanged,
-    so no shuffle is added where the data is big; a file of one row group would
-    otherwise leave all the per-record parsing to one task. Streams are unchanged
-    (for Kafka, the source's ``minPartitions`` option splits offset ranges instead).
+    The table may be one file or a folder of them; a file source takes either if its path
+    is a pattern, so the last letter is written as one. A micro-batch reads at most
+    ``max_files_per_trigger`` files.
     """
-    if frame.isStreaming:
-        return frame
-    target = target or frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() >= target:
-        return frame
-    return frame.repartition(target)
-
-
-def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table as a file stream: each new Parquet file is one more input.
-
-    A file stream needs a folder, so the folder is watched with a glob for the
-    table's file name. The schema is taken from the batch read once.
-    """
-    schema = read_table(spark, folder, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    path = table_path(folder, name)
+    return (spark.readStream.schema(read_table(spark, folder, name).schema)
+            .option("maxFilesPerTrigger", str(max_files_per_trigger))
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
