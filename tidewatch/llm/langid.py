@@ -128,13 +128,16 @@ def code_lengths(model: Model, texts: list[str]) -> np.ndarray:
 
 
 def training_sample(docs: DataFrame, learn: Column, per_language: int = 600, max_chars: int = 20_000) -> dict[str, list[str]]:
-    """Up to ``per_language`` whole texts of at most ``max_chars`` for each lang, chosen by hash.
+    """Up to ``per_language`` different whole texts of at most ``max_chars`` for each lang, chosen by hash.
 
     Only rows where ``learn`` holds and lang and text are not null.
     """
     rows = docs.where(learn & F.col("lang").isNotNull() & (F.length("text").between(1, max_chars)))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    chosen = rows.select("lang", "text", rank.alias("rank")).where(F.col("rank") <= per_language)
+    rows = rows.select("lang", "text", F.xxhash64("text").alias("hash"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    hashes = rows.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= per_language)
+    # The texts follow once their hashes are chosen, one of each group of copies.
+    chosen = rows.join(F.broadcast(hashes), ["lang", "hash"]).groupBy("lang", "hash").agg(F.first("text").alias("text"))
     samples: dict[str, list[str]] = {}
     for row in chosen.select("lang", "text").toLocalIterator():
         samples.setdefault(row["lang"], []).append(row["text"])
