@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,11 +14,11 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, learn: Column, per_
     Only rows with a doc_id, a label of 0 or 1 and a text of at most ``max_chars``, and where
     ``learn``, a condition on doc_id, holds. The bounds keep the sample within the driver's memory.
     """
-    rank = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id"))
     known = (labels.where(learn & F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
              .groupBy("doc_id").agg(F.max(label).alias(label)))
-    chosen = known.select("doc_id", label, rank.alias("rank")).where(F.col("rank") <= per_class)
-    chosen = chosen.select(F.col("doc_id").alias("labelled_id"), F.col(label).alias("label"))
+    # Each task passes on at most the sample, so no task sees a whole class.
+    ones, zeros = (known.where(F.col(label) == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for value in (1, 0))
+    chosen = ones.union(zeros).select(F.col("doc_id").alias("labelled_id"), F.col(label).alias("label"))
     rows = docs.where(F.length("text") <= max_chars).select("doc_id", *columns)
     return (rows.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
             .select(*columns, "label").toPandas())
