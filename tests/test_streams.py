@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from test_orders import bag
-from tidewatch.operators import orders
+from tidewatch.operators import orders, watchlist
 from tidewatch.plans import orders as order_jobs
 from tidewatch.plans import pages as page_jobs
 from tidewatch.plans import streams
@@ -143,6 +143,18 @@ def test_latest_states_upsert_ignores_arrival_order(spark, small, scratch):
     assert bag(table.current()) == bag(order_jobs.order_latest_states(spark, small))
 
 
+def test_watch_changes_merge_in_any_order(spark, small, scratch):
+    changes = spark.read.parquet(f"{small}/watch_changes.parquet")
+    feed = FileFeed(spark, "change_id bigint, id bigint, op string, org_type string, merchant_id string, "
+                           "changed_at timestamp", scratch)
+    feed.add(changes.filter("change_id % 2 = 1"))
+    feed.add(changes.filter("change_id % 2 = 0"))
+    table = streams.watch_changes_table(spark, os.path.join(scratch, "table"))
+    run_until_done(streams.watch_changes_writer(feed.stream(), table, os.path.join(scratch, "ck"), AVAILABLE_NOW))
+    watch = spark.read.parquet(f"{small}/watch_merchants.parquet")
+    assert bag(watchlist.apply_changes(watch, table.current())) == bag(order_jobs.watch_list_current(spark, small))
+
+
 def test_decoded_and_rejected_in_one_pass(spark, small, scratch):
     feed = FileFeed(spark, RECORD_DDL, scratch)
     _split_topic(spark, small, feed, 2)
@@ -153,6 +165,10 @@ def test_decoded_and_rejected_in_one_pass(spark, small, scratch):
     dec, rej = order_jobs.order_events_decoded(spark, small), order_jobs.order_messages_rejected(spark, small)
     assert bag(read_batches(spark, ev, dec.schema, False)) == bag(dec)
     assert bag(read_batches(spark, rj, rej.schema, False)) == bag(rej)
+    # Order jobs take the typed table as they take the topic.
+    typed = read_batches(spark, ev, dec.schema, False)
+    assert bag(order_jobs.late_events_of(typed)) == bag(order_jobs.late_order_events(spark, small))
+    assert bag(order_jobs.success_latency_of(typed)) == bag(order_jobs.order_success_latency(spark, small))
 
 
 def test_stream_pairs_equal_batch_pairs(spark, small):

@@ -62,6 +62,22 @@ def attempt_success_pairs(events: DataFrame, within_seconds: int = 3600,
     return _pair_columns(attempts.join(successes, cond, "inner"))
 
 
+def attempt_success_counts(events: DataFrame, within_seconds: int = 3600) -> DataFrame:
+    """How many pairs of :func:`attempt_success_pairs` share their times, id and merchant:
+    attempt_time, merchant_id, seconds, pairs.
+
+    Repeated events are counted before the join, so a much-reused id sends one row per
+    distinct time and the join lists no copies.
+    """
+    # The counts take the place of the offsets in the pairs.
+    counted = (events.filter(F.col("state").isin(ATTEMPT_STATE, SUCCESS_STATE) & F.col("id").isNotNull())
+               .withColumn("merchant_id", F.when(F.col("state") == ATTEMPT_STATE, F.col("merchant_id")))
+               .groupBy("id", "state", "merchant_id", "trade_time").agg(F.count("*").alias("kafka_offset")))
+    return (attempt_success_pairs(counted, within_seconds)
+            .select("attempt_time", "merchant_id", "seconds",
+                    (F.col("attempt_offset") * F.col("success_offset")).alias("pairs")))
+
+
 def stream_attempt_success_pairs(events: DataFrame, within_seconds: int = 3600,
                                  delay: str = "30 seconds",
                                  attempt_state: str = ATTEMPT_STATE,

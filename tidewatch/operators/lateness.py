@@ -20,21 +20,14 @@ def prior_max(events: DataFrame, *, value: str = "trade_time", partition: str =
     partition is cut into blocks of ``block`` offsets; block maxima are scanned in a
     small table of one row per block, and rows are scanned only within their block.
     """
-    blk = F.floor(F.col(order) / F.lit(block))
-    in_block = Window.partitionBy(partition, "_blk")
-    inside = in_block.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    # One exchange on (partition, block) feeds both the in-block scan and the block
-    # maxima, so the input is computed once.
-    scanned = (events.withColumn("_blk", blk)
-               .withColumn("_inside", F.max(value).over(inside))
-               .withColumn("_bmax", F.max(value).over(in_block)))
-    per_block = scanned.groupBy(partition, "_blk").agg(F.max("_bmax").alias("_bmax"))
+    blocked = events.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
+    inside = Window.partitionBy(partition, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    # Block maxima are combined before they move; only the scan within blocks shuffles rows.
+    per_block = blocked.groupBy(partition, "_blk").agg(F.max(value).alias("_bmax"))
     before = Window.partitionBy(partition).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     per_block = per_block.select(partition, "_blk", F.max("_bmax").over(before).alias("_before"))
-    # A plain join: the scanned side is already partitioned and sorted on (partition,
-    # block) by its window, so only the small block table moves; counting it for a
-    # broadcast hint would run the whole scan once more.
-    joined = scanned.drop("_bmax").join(per_block, [partition, "_blk"], "left")
+    joined = (blocked.withColumn("_inside", F.max(value).over(inside))
+              .join(per_block, [partition, "_blk"], "left"))
     return (joined.withColumn(out, F.greatest("_inside", "_before"))
             .drop("_blk", "_inside", "_before"))
 

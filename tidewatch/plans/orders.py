@@ -16,7 +16,6 @@ from tidewatch.operators.lateness import delay_seconds, with_watermark_lag
 from tidewatch.operators.windows import (count_by_dimension, count_by_dimensions, sliding_counts,
                                          success_counts)
 from tidewatch.schemas import ATTEMPT_STATE, ORDER_FIELDS, SUCCESS_STATE
-from tidewatch.session import materialize
 from tidewatch.tables import read_table
 
 
@@ -32,13 +31,6 @@ def _events(spark: SparkSession, folder: str, keep=orders.RECORD_KEEP) -> DataFr
     return orders.decode_orders(_records(spark, folder), keep)
 
 
-def _compact_events(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """The decoded events' ``columns``, written once to the checkpoint folder, for
-    jobs that read the events in two branches (the JSON is then parsed once)."""
-    return materialize(_events(spark, folder, ("kafka_offset", "kafka_partition", "kafka_ts"))
-                       .select(*columns))
-
-
 def watched_events_of(events: DataFrame, watch: DataFrame) -> DataFrame:
     """Events joined with the watched rows of their merchant (one row per pair)."""
     return joins.join_lookup(events, watchlist.watched_rows(watch), "merchant_id")
@@ -248,22 +240,26 @@ def order_count_anomalies(spark: SparkSession, folder: str, sigmas: int = 3) ->
 
 # --- lateness and pairs ---------------------------------------------------------------
 
-LATENESS_COLUMNS = ["kafka_offset", "kafka_partition", "kafka_ts", "id", "merchant_id", "trade_time"]
-PAIR_COLUMNS = ["kafka_offset", "id", "state", "merchant_id", "trade_time"]
-
-
 def late_order_events(spark: SparkSession, folder: str, delay: int = 30) -> DataFrame:
     """Events behind their partition's watermark (a windowed stream drops them)."""
-    lagged = with_watermark_lag(_compact_events(spark, folder, LATENESS_COLUMNS), delay)
-    return lagged.filter("late").select(
+    return late_events_of(_events(spark, folder), delay)
+
+
+def late_events_of(events: DataFrame, delay: int = 30) -> DataFrame:
+    """The late ones of typed events, such as those in the table that the decoding stream writes."""
+    return with_watermark_lag(events, delay).filter("late").select(
         "kafka_offset", "kafka_partition", "id", "merchant_id", "trade_time", "watermark",
         (F.unix_seconds("watermark") - F.unix_seconds("trade_time")).alias("behind_seconds"))
 
 
 def order_event_lateness(spark: SparkSession, folder: str, delay: int = 30) -> DataFrame:
     """Hourly arrival delays and how many events a watermark would drop."""
-    lagged = (with_watermark_lag(_compact_events(spark, folder, LATENESS_COLUMNS), delay)
-              .withColumn("_delay", delay_seconds()))
+    return event_lateness_of(_events(spark, folder), delay)
+
+
+def event_lateness_of(events: DataFrame, delay: int = 30) -> DataFrame:
+    """The hourly delays of typed events."""
+    lagged = with_watermark_lag(events, delay).withColumn("_delay", delay_seconds())
     return (lagged.groupBy(F.window("trade_time", "1 hour").alias("window"))
             .agg(F.count("*").alias("events"), F.count_if("late").alias("late_events"),
                  F.max("_delay").alias("max_delay_seconds"),
@@ -272,14 +268,20 @@ def order_event_lateness(spark: SparkSession, folder: str, delay: int = 30) -> D
 
 def order_state_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Each attempt paired with each success of the same id within one hour."""
-    return joins.attempt_success_pairs(_compact_events(spark, folder, PAIR_COLUMNS))
+    return joins.attempt_success_pairs(_events(spark, folder))
 
 
 def order_success_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Per attempt hour and merchant: pairs, mean and max seconds to success."""
-    pairs = joins.attempt_success_pairs(_compact_events(spark, folder, PAIR_COLUMNS))
+    return success_latency_of(_events(spark, folder))
+
+
+def success_latency_of(events: DataFrame) -> DataFrame:
+    """The latency of typed events; pairs are counted, never listed, however often an id is used."""
+    pairs = joins.attempt_success_counts(events)
     return (pairs.groupBy(F.window("attempt_time", "1 hour").alias("window"), "merchant_id")
-            .agg(F.count("*").alias("pairs"), F.avg("seconds").alias("avg_seconds"),
+            .agg(F.sum("pairs").alias("pairs"),
+                 (F.sum(F.col("seconds") * F.col("pairs")) / F.sum("pairs")).alias("avg_seconds"),
                  F.max("seconds").alias("max_seconds")))
 
 
