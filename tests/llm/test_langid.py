@@ -66,3 +66,13 @@ def test_held_out_accuracy(documents, odd_rows):
 def test_nothing_to_learn_from(documents):
     assert langid.with_language(documents([(1, "abc")]), F.lit(True), "found").first()["found"]["lang"] == "und"
     assert langid.keep_known(documents([]), F.lit(True)).count() == 0
+
+
+def test_sample_is_the_smallest_hashes_of_each_language(documents):
+    rows = [(k, prose(k, 5, lang), lang) for k in range(90) for lang in ("aa", "bb")[: 1 + (k % 3 == 0)]]
+    docs = documents(rows + rows[:20]).repartition(7)
+    found = langid.training_sample(docs, F.col("doc_id") >= 0, per_language=10)
+    hashed = docs.select("lang", "text", F.xxhash64("text").alias("hash")).distinct().collect()
+    for lang in ("aa", "bb"):
+        ranked = sorted((r["hash"], r["text"]) for r in hashed if r["lang"] == lang)
+        assert sorted(found[lang]) == sorted(text for _, text in ranked[:10])

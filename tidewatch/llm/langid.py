@@ -134,8 +134,11 @@ def training_sample(docs: DataFrame, learn: Column, per_language: int = 600, max
     """
     rows = docs.where(learn & F.col("lang").isNotNull() & (F.length("text").between(1, max_chars)))
     rows = rows.select("lang", "text", F.xxhash64("text").alias("hash"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    hashes = rows.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= per_language)
+    hashes = rows.select("lang", "hash").distinct().withColumn("part", F.spark_partition_id() % 16)
+    # Ranked within parts of a language first, so that one task gets at most 16 samples of it.
+    for group in (("lang", "part"), ("lang",)):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("hash"))
+        hashes = hashes.withColumn("rank", rank).where(F.col("rank") <= per_language)
     # The texts follow once their hashes are chosen, one of each group of copies.
     chosen = rows.join(F.broadcast(hashes), ["lang", "hash"]).groupBy("lang", "hash").agg(F.first("text").alias("text"))
     samples: dict[str, list[str]] = {}
