@@ -23,6 +23,23 @@ def test_encoder_equals_tokenizer(odd_rows):
         assert encoder.encode(text, allowed_special="all") == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_blank_runs(documents):
+    """A document with over a million blanks in a row is packed like any other, and so are its neighbours."""
+    plain = Tokenizer.from_file(PLAIN)
+    rows = [(1, "before"), (2, "é<|endoftext|>" + "\n" * 1_100_000 + "it's 日本 the end"), (3, " " * 1_200_000), (4, "after")]
+    found = packing.pack(documents(rows).coalesce(1), PATH, 1 << 22).collect()
+    assert {r["doc_id"]: r["ids"] for r in found} == {
+        doc_id: plain.encode(text, add_special_tokens=False).ids + [packing.END] for doc_id, text in rows}
+
+
+def test_patient_encoder_equals_tokenizer(odd_rows):
+    with open(PATH, "rb") as file:
+        encoder = packing.patient_encoding(file.read())
+    plain = Tokenizer.from_file(PLAIN)
+    for text in ["it's  two\n\n x\t\ty ", "İ ǅ 日本語 🙂‍🙂", "a<|endoftext|>b", *[t for _, t in odd_rows if t]]:
+        assert encoder.encode(text, add_special_tokens=False).ids == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_round_trip(documents, odd_rows):
     found = packing.pack(documents(odd_rows).repartition(3), PATH, 256).collect()
     plain, sequences, texts = Tokenizer.from_file(PLAIN), defaultdict(list), defaultdict(list)

@@ -20,6 +20,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
 
 from tidewatch.llm.common import stored
 
@@ -29,11 +30,52 @@ END = 1
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+END_OF_TEXT = "<|endoftext|>"
+
+
+def _ranks(vocabulary: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+
+
 @lru_cache(maxsize=1)
 def encoding(vocabulary: bytes) -> tiktoken.Encoding:
     """The encoder of a vocabulary file; the end-of-text token follows the vocabulary's last id."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
+    ranks = _ranks(vocabulary)
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+
+
+@lru_cache(maxsize=1)
+def patient_encoding(vocabulary: bytes) -> Tokenizer:
+    """A slower encoder with the same ids, which splits runs of white space of any length."""
+    ranks = _ranks(vocabulary)
+    # Byte-level vocabularies write each byte as one visible character.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    letters = dict(zip(visible + hidden, map(chr, visible + [256 + k for k in range(len(hidden))])))
+
+    def spelled(token: bytes) -> str:
+        return "".join(map(letters.get, token))
+
+    merges = []
+    for token in sorted(ranks, key=ranks.get):
+        parts = [token[k: k + 1] for k in range(len(token))]
+        while len(parts) > 2:  # the last two parts are what the token is merged from
+            at = min(range(len(parts) - 1), key=lambda k: ranks.get(parts[k] + parts[k + 1], len(ranks)))
+            parts[at: at + 2] = [parts[at] + parts[at + 1]]
+        if len(parts) == 2:
+            merges.append((spelled(parts[0]), spelled(parts[1])))
+    encoder = Tokenizer(models.BPE({spelled(token): rank for token, rank in ranks.items()}, merges))
+    encoder.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    encoder.add_tokens([AddedToken(END_OF_TEXT, normalized=False)])
+    return encoder
+
+
+def token_ids(text: str, vocabulary: bytes) -> np.ndarray:
+    """The ids of a text of any length and content."""
+    try:
+        return encoding(vocabulary).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # about a million blanks in a row exhaust the fast encoder's stack
+        return np.array(patient_encoding(vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def tokenize(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -45,12 +87,11 @@ def tokenize(docs: DataFrame, vocabulary: str) -> DataFrame:
         tokens = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, offset = encoding(tokens.value), TaskContext.get().partitionId(), 0
+        known, part, offset = tokens.value, TaskContext.get().partitionId(), 0
         for batch in batches:
             for begin in range(0, len(batch), 1000):
                 rows = batch.iloc[begin: begin + 1000]
-                ids = [np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), END).astype("<u2")
-                       for text in rows["text"]]
+                ids = [np.append(token_ids(text or "", known), END).astype("<u2") for text in rows["text"]]
                 sizes = np.array([len(i) for i in ids], np.int64)
                 yield pd.DataFrame({"doc_id": rows["doc_id"].array, "part": part,
                                     "start": offset + np.cumsum(sizes) - sizes, "ids": [i.tobytes() for i in ids]})
