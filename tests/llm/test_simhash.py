@@ -71,8 +71,17 @@ def test_one_of_each_group_stays(documents, odd_rows):
     docs = documents(odd_rows)
     kept = simhash.keep_one_each(docs)
     assert kept.columns == docs.columns
-    groups = {r["component_id"] for r in simhash.near_duplicates(docs).collect()}
-    assert sorted(kept.toPandas()["doc_id"].fillna(-1)) == sorted(-1 if g is None else g for g in groups)
+    groups = {r["root"]: r["component_id"] for r in simhash.near_duplicates(docs).collect()}
+    assert sorted(kept.toPandas()["doc_id"].fillna(-1)) == sorted(-1 if g is None else g for g in groups.values())
+
+
+def test_groups_with_null_or_equal_ids_stay_apart(documents):
+    """Each unrelated text stays once, whether its rows have no doc_id or share one with other texts."""
+    nameless = [(None, prose(k)) for k in range(20, 26)]
+    shared = [(9, prose(k)) for k in range(30, 36)]
+    kept = simhash.keep_one_each(documents(nameless + shared + nameless[:2] + shared[:2] + [(8, prose(20))])).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted(
+        [(8, prose(20)), *[(0, text) for _, text in nameless[1:]], *shared])
 
 
 def test_empty(documents):

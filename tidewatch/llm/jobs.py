@@ -19,7 +19,7 @@ def outside_fold(folds: int, fold: int) -> Column:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-copies: each document's fingerprint and the smallest doc_id of its group."""
-    return simhash.near_duplicates(read_table(spark, folder, "documents")).drop("row")
+    return simhash.near_duplicates(read_table(spark, folder, "documents")).drop("row", "root")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,12 +151,13 @@ def link_fingerprints(values: DataFrame, distance: int = 3) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """(doc_id, fingerprint, component_id, row) for every row of ``docs``.
+    """(doc_id, fingerprint, component_id, row, root) for every row of ``docs``.
 
     ``component_id`` is the smallest doc_id that links reach, the row's own included.
     Null and empty texts have fingerprint zero, which links like any other. ``row`` is the
     text's hash, which tells rows with the same doc_id apart. A null doc_id counts only
-    where a whole group has no other.
+    where a whole group has no other. ``root`` is the group's smallest fingerprint, which tells
+    groups apart whose ``component_id`` is null or the same.
     """
     prints = stored(docs.select("doc_id", text_hash().alias("row"), _fingerprints(shingle)("text").alias("f")))
     by_print = stored(prints.groupBy("f").agg(F.min("doc_id").alias("first")))
@@ -164,9 +165,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     rooted = by_print.join(roots, by_print["f"] == roots["node"], "left").select(
         "f", "first", F.coalesce("root", "f").alias("root"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(firsts, "root").select("f", "component_id")
+    named = rooted.join(firsts, "root").select("f", "component_id", "root")
     return prints.join(named, "f", "left").select(
-        "doc_id", F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id", "row")
+        "doc_id", F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id", "row", "root")
 
 
 def keep_one_each(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
@@ -178,7 +179,7 @@ def keep_one_each(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataF
     row, n = free_name(docs, "row"), free_name(docs, "n")
     # One row a group: the smallest text hash among the rows with the smallest doc_id.
     kept = (found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy("component_id", "doc_id").agg(F.min("row").alias("row")))
+            .groupBy("root", "doc_id").agg(F.min("row").alias("row")))
     kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("row").alias("kept_row"))
     rows = docs.withColumn(row, text_hash())
     joined = rows.join(kept, rows["doc_id"].eqNullSafe(kept["kept_id"]) & (rows[row] == kept["kept_row"]), "left_semi")
