@@ -25,9 +25,12 @@ from tidewatch.llm.common import stored
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäöü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
              "αεηιουω", "βγδζθκλμνξπρστφχψ")
 PLACE = {letter: (alphabet, k) for alphabet in ALPHABETS for k, letter in enumerate(alphabet)}
+# What stands before a secret and stays: a key word with its sign and an opening quote, or nothing before an access key.
+# Tokens often end a quoted address, so a quote ends them.
+SECRET_KEY = r"(?i:password|(?P<bare>token)|api[ _-]?key)[\"']?[ \t]*[=:]+>?[ \t]*[\"']?(?=\S*[^\W_])|\b(?=AKIA[0-9A-Z]{16}\b)"
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=token = \")[^\"\s]+|(?<=token=)[^\"\s]+|(?<=password=)\S+|(?<=password: )\S+|(?<=api_key=)\S+",
+    "secret": r"AKIA[0-9A-Z]{16}\b|(?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')|(?(bare)[^\s\"]+|\S+)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
@@ -36,9 +39,10 @@ PATTERNS = {
     "name": r"(?:(?<=\bMr )|(?<=\bMr\. )|(?<=\bMrs )|(?<=\bMrs\. )|(?<=\bMs\. )|(?<=\bDr\. )|(?<=\bHerr )|(?<=\bFrau )|(?<=\bSeñor )"
             r"|(?<=\bSeñora )|(?<=\bMadame )|(?<=\bMonsieur ))[^\W\d_a-z][^\W\d_]+(?: [^\W\d_a-z][^\W\d_]+)?",
 }
-ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+ENTITY = re.compile("|".join((f"(?:{SECRET_KEY})" if kind == "secret" else "") + f"(?P<{kind}>{pattern})"
+                             for kind, pattern in PATTERNS.items()))
 # Whatever is replaced holds a digit or an at sign, or follows one of these.
-HINT = re.compile(r"[\d@]|password|token|api_key|\b(?:Mrs?|Ms|Dr|Herr|Frau|Señora?|Madame|Monsieur)\b")
+HINT = re.compile(r"[\d@]|(?i:password|token|api[ _-]?key)|\b(?:Mrs?|Ms|Dr|Herr|Frau|Señora?|Madame|Monsieur)\b")
 
 
 def _shuffle(value: int, size: int, key: bytes, back: bool = False) -> int:
@@ -73,6 +77,8 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         places = [k for k in places if value[k + 1: k + 2].isalpha()]
     elif kind == "phone":  # and what comes before the last ten digits stays, a country's code
         places = places[-10:]
+    if kind == "secret" and not places:  # no letter has a stand-in
+        return hmac.digest(key, value.encode(), "sha256").hex()
     number, size = 0, 1
     for k in places:
         alphabet, at = PLACE[value[k].lower()]
@@ -92,8 +98,9 @@ def replace(text: str, key: bytes) -> tuple[str, list[tuple[str, str, str]]]:
     found: list[tuple[str, str, str]] = []
 
     def stand_in(match: re.Match) -> str:
-        found.append((match.lastgroup, match[0], surrogate(match.lastgroup, match[0], key)))
-        return found[-1][2]
+        kind, value = match.lastgroup, match[match.lastgroup]
+        found.append((kind, value, surrogate(kind, value, key)))
+        return match[0][:-len(value)] + found[-1][2]
 
     return ENTITY.sub(stand_in, text), found
 
