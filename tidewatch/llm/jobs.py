@@ -7,7 +7,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import (decontaminate, embeddings, langid, linededup, packing, quality, simhash, substrings, surrogates,
+from tidewatch.llm import (decontaminate, embeddings, langid, linededup, nearest, packing, quality, simhash, substrings, surrogates,
                            toxicity)
 from tidewatch.tables import read_table
 
@@ -80,3 +80,8 @@ def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """
     key = spark.conf.get("spark.tidewatch.surrogateKey", None) or secrets.token_hex(32)
     return surrogates.with_surrogates(read_table(spark, folder, "documents"), key.encode())
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings with the highest inner products for every hundredth embedding."""
+    return nearest.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
