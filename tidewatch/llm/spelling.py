@@ -18,7 +18,7 @@ from string import ascii_lowercase, ascii_uppercase
 from zlib import crc32
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.common import stored
@@ -27,6 +27,8 @@ from tidewatch.llm.common import stored
 WORD = "([A-Za-zÀ-ÿ]+)"
 # Grams are counted by hash, so that the table of counts has a fixed size.
 GRAM_KEYS = 1 << 16
+# Up to so many letters, a known part of a word is short.
+SHORT = 4
 # A form is so many times as frequent as its variant, so a chain of forms is short.
 RATIO = 10
 
@@ -61,17 +63,30 @@ def rarest(word: str, counts: dict[int, int]) -> tuple[list[int], list[int]]:
     return list(pair[1:]), prefix
 
 
-def letters(word: str) -> int:
-    """A bit for each letter; one edit changes two bits at most."""
-    return reduce(or_, (1 << ord(letter) % 63 for letter in word))
+def signature(word: str) -> int:
+    """A bit for each gram; one edit takes two grams away and adds two, at most."""
+    return reduce(or_, (1 << gram_key(word[i: i + 2]) % 63 for i in range(len(word) - 1)))
 
 
-def _lookup(words: DataFrame, places: str, side: str) -> DataFrame:
-    """A row for each of the word's ``places`` and each side of the gram there; columns begin with ``side``."""
-    each = words.select("word", "n", "letters", F.explode(places).alias("at"))
-    head, tail = F.expr("left(word, at + 2)"), F.expr("substring(word, at + 1)")
-    keys = F.explode(F.array(F.xxhash64(F.lit("head"), head), F.xxhash64(F.lit("tail"), tail)))
-    return each.select(keys.alias("key"), *[F.col(name).alias(f"{side}_{name}") for name in ("word", "n", "letters")])
+def _keys(side: str, known: str, beside: str, apart: str) -> Column:
+    """Hashes of what agrees if the edit lies beyond the ``known`` part of the word.
+
+    A short part would find too many words. The rest has one edit, so of two halves of it, which
+    together are no longer than the shorter word's rest, one agrees as well.
+    """
+    size = F.expr(f"char_length({known})")
+    rest = f"cast((length - 1 - char_length({known})) / 2 as int)"
+    both = [F.xxhash64("length", F.lit(side + name), F.expr(part.format(rest=rest))) for name, part in (("+", beside), ("-", apart))]
+    return F.when(size > SHORT, F.array(F.xxhash64("length", F.lit(side), F.expr(known)))).otherwise(F.array(*both))
+
+
+def _lookup(words: DataFrame, places: str, side: str, lengths: tuple[int, ...]) -> DataFrame:
+    """A row for each of the word's ``places``, each side of the gram there and each difference in length; columns begin with ``side``."""
+    length = F.explode(F.array(*[F.char_length("word") + more for more in lengths]))
+    each = words.select("word", "n", "signature", F.explode(places).alias("at")).select("*", length.alias("length"))
+    head = _keys("head", "left(word, at + 2)", "left(word, at + 2 + {rest})", "concat(left(word, at + 2), '.', right(word, {rest}))")
+    tail = _keys("tail", "substring(word, at + 1)", "substring(word, at + 1 - {rest})", "concat(left(word, {rest}), '.', substring(word, at + 1))")
+    return each.select(F.explode(F.concat(head, tail)).alias("key"), *[F.col(name).alias(f"{side}_{name}") for name in ("word", "n", "signature")])
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
@@ -84,17 +99,16 @@ def near_pairs(words: DataFrame) -> DataFrame:
     counted = words.select(gram.alias("gram")).groupBy((F.crc32("gram") % GRAM_KEYS).alias("key")).count()
     counts = words.sparkSession.sparkContext.broadcast({row["key"]: row["count"] for row in counted.collect()})
 
-    @F.pandas_udf("pivots array<int>, prefix array<int>, letters long")
+    @F.pandas_udf("pivots array<int>, prefix array<int>, signature long")
     def indexed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([(*rarest(word, counts.value), letters(word)) for word in batch], columns=["pivots", "prefix", "letters"])
+            yield pd.DataFrame([(*rarest(word, counts.value), signature(word)) for word in batch], columns=["pivots", "prefix", "signature"])
 
     rows = stored(words.select("word", "n", indexed("word").alias("found")).select("word", "n", "found.*"))
-    close = ((F.col("a_word") != F.col("b_word"))
-             & (F.abs(F.char_length("a_word") - F.char_length("b_word")) <= 1)
-             & (F.bit_count(F.col("a_letters").bitwiseXOR(F.col("b_letters"))) <= 2)
+    # Most candidates fail on their signatures, which takes far less time than to compare the words.
+    close = ((F.bit_count(F.col("a_signature").bitwiseXOR(F.col("b_signature"))) <= 4)
              & (F.levenshtein("a_word", "b_word", 1) == 1))
-    pairs = _lookup(rows, "pivots", "a").join(_lookup(rows, "prefix", "b"), "key").where(close)
+    pairs = _lookup(rows, "pivots", "a", (-1, 0, 1)).join(_lookup(rows, "prefix", "b", (0,)), "key").where(close)
     one, other = (F.struct(F.col(f"{side}_word").alias("word"), F.col(f"{side}_n").alias("n")) for side in "ab")
     found = pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
     return found.select(*[F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in "ab" for name in ("word", "n")])
