@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.operators.pages import previous_in_order
 from tidewatch.schemas import WATCHED_TYPE
+from tidewatch.session import materialize
 
 
 def watched_rows(watch: DataFrame, watched_type: str = WATCHED_TYPE) -> DataFrame:
@@ -81,6 +83,48 @@ def watch_list_history(watch: DataFrame, changes: DataFrame) -> DataFrame:
     return originals.unionByName(edits)
 
 
+START = "0001-01-01"
+
+
+def merge_history(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """``history`` with ``changes`` merged in by id, earlier versions kept.
+
+    Both the result and ``history`` have id, org_type, merchant_id, valid_from and valid_to: one row
+    for each stretch in which a row was listed with the same values, null where it is open. A watch
+    table with null bounds is a history without changes. Of several changes to one id at one
+    instant, the last by change_id counts; a change that alters nothing ends no stretch. Merging
+    the same changes again changes nothing. Changes of one instant come in one call.
+    """
+    values = F.struct("org_type", "merchant_id")
+    nothing = F.lit(None).cast("struct<org_type:string,merchant_id:string>")
+
+    def at(time: str, state, rank) -> list:
+        return ["id", F.coalesce(time, F.lit(START).cast("timestamp")).alias("at"), state.alias("state"), F.struct(*rank).alias("rank")]
+
+    begins = history.select(*at("valid_from", values, (F.lit(1), F.lit(0).cast("long"))))
+    ends = history.where("valid_to is not null").select(*at("valid_to", nothing, (F.lit(0), F.lit(0).cast("long"))))
+    edits = changes.select(*at("changed_at", F.when(F.col("op") != "delete", values), (F.lit(2), F.col("change_id"))))
+    # max_by skips no nulls here: the state travels in a struct.
+    states = (begins.union(ends).union(edits).groupBy("id", "at")
+              .agg(F.max_by(F.struct("state"), F.col("rank")).alias("now")))
+    turns = (previous_in_order(states, "id", ["at"], "now", "at")
+             .where(~F.col("now.state").eqNullSafe(F.col("_prev.state"))).select("id", "at", "now"))
+    turns = materialize(turns.withColumn("stretch", F.struct("at", "now")))
+    closed = (previous_in_order(turns, "id", ["at"], "stretch", "at")
+              .select("id", F.col("_prev").alias("stretch"), F.col("at").alias("valid_to")))
+    still = turns.groupBy("id").agg(F.max_by("stretch", "at").alias("stretch")).withColumn("valid_to", F.lit(None).cast("timestamp"))
+    begin = F.col("stretch.at")
+    return closed.union(still).where("stretch.now.state is not null").select(
+        "id", "stretch.now.state.org_type", "stretch.now.state.merchant_id",
+        F.when(begin > F.lit(START).cast("timestamp"), begin).alias("valid_from"), "valid_to")
+
+
+def unchanged_history(watch: DataFrame) -> DataFrame:
+    """The watch table as a history in which every row has always been listed."""
+    never = F.lit(None).cast("timestamp")
+    return watch.select("id", "org_type", "merchant_id", never.alias("valid_from"), never.alias("valid_to"))
+
+
 def join_history(events: DataFrame, history: DataFrame, at: str = "kafka_ts",
                  watched_type: str = WATCHED_TYPE) -> DataFrame:
     """Pair each event with every watched version of its merchant in force at ``at``.
