@@ -59,6 +59,17 @@ def watch_alerts(snapshots: DataFrame, watches: DataFrame) -> DataFrame:
                         "subject", F.col("url").alias("body"))
 
 
+def addressed(alerts: DataFrame) -> DataFrame:
+    """One message for each alert of :func:`watch_alerts` and different recipient; null recipients get none."""
+    recipients = F.array_distinct(F.filter("recipients", lambda r: r.isNotNull()))
+    return alerts.select("snapshot_id", "watch_id", F.explode(recipients).alias("recipient"), "sender", "subject", "body")
+
+
+def unaddressed(alerts: DataFrame) -> DataFrame:
+    """The alerts that no one would receive."""
+    return alerts.where(~F.coalesce(F.exists("recipients", lambda r: r.isNotNull()), F.lit(False)))
+
+
 def previous_in_order(rows: DataFrame, key: str, order: list[str], value: str, time_col: str,
                       block_seconds: int = 86_400, out: str = "_prev") -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same ``key`` under ``order``
