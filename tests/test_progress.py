@@ -18,7 +18,7 @@ EVENT = "merchant_id string, term_type string, state string, trade_time timestam
 def counted(spark, rows, folder):
     """The counts of invented events (merchant, trade time, arrival in seconds), read hour by hour."""
     frame = spark.createDataFrame([(m, "pos", "1", *(START + timedelta(seconds=s) for s in when)) for m, *when in rows], EVENT)
-    files = progress.in_arrival_order(frame.coalesce(1), "arrived", f"{folder}/events", hours=1)
+    files = progress.in_arrival_order(frame.coalesce(1), "arrived", f"{folder}/events", minutes=60)
     stream = spark.readStream.schema(frame.schema).option("maxFilesPerTrigger", files).parquet(f"{folder}/events")
     writer = sinks.parquet_append(count_by_dimension(stream, "merchant_id"), f"{folder}/out", f"{folder}/checkpoint", AVAILABLE_NOW)
     return progress.run_counting_drops(spark, writer, "counted"), count_by_dimension(frame, "merchant_id")
