@@ -303,3 +303,10 @@ def test_success_rate_drops(spark, folder):
             and r["successes"] / r["attempts"] < 0.9 * total[r["merchant_id"]][1] / total[r["merchant_id"]][0]}
     found = orders.merchant_success_rate_drops(spark, folder, min_attempts=2, share=0.9).collect()
     assert want and {(r["window"]["start"], r["merchant_id"]) for r in found} == want and len(found) == len(want)
+
+
+def test_a_rate_exactly_on_the_edge_is_no_drop(spark):
+    """9 of 100 is a tenth of a usual rate of 9 in 10, which floating point doesn't see."""
+    rows = [(1, "m", 100, 9), (2, "m", 9900, 8991), (1, "n", 100, 8), (2, "n", 9900, 8992)]
+    rates = spark.createDataFrame(rows, "window int, merchant_id string, attempts long, successes long").selectExpr("*", "successes / attempts success_rate")
+    assert [tuple(r)[:2] for r in orders.rate_drops(rates, 5, 0.1).collect()] == [(1, "n")]

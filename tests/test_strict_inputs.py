@@ -39,6 +39,9 @@ def test_long_quoted_field(spark):
 
 
 def test_names_as_written(spark):
-    values = ['{"name":"a b\\tc"}', '{"name":12345678901234567890.123456789}', '{"name":[1, {"b":2,"a":null}]}', '{"name":null}', "{}", '{"name":true}']
+    values = ['{"name":"a b\\tc"}', '{"name":12345678901234567890.123456789}', '{"name":[1, {"b":2,"a":null}]}', '{"name":null}', "{}", '{"name":true}',
+              '{"x": "1.50, \\"2.0", "name" : 1.50}', '{"name":-1E5,"y":2}', '{"name": {"1.0": 1.0, "b": ["2.50", 2.50, -0.0e-3, "a: 3.10"]}}',
+              '{"name":0.10,"long":"' + 'a\\n' * 30_000 + '"}', '{1:2,"name":3}']
     found = [r["name"] for r in jsonrec.field_as_json(records(spark, values)).orderBy("kafka_offset").collect()]
-    assert found == ['"a b\\tc"', "12345678901234567890.123456789", '[1,{"b":2,"a":null}]', "null", "null", "true"]
+    assert found == ['"a b\\tc"', "12345678901234567890.123456789", '[1,{"b":2,"a":null}]', "null", "null", "true",
+                     "1.50", "-1E5", '{"1.0":1.0,"b":["2.50",2.50,-0.0e-3,"a: 3.10"]}', "0.10"]

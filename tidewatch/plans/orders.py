@@ -8,6 +8,10 @@ UTC days).
 
 from __future__ import annotations
 
+from fractions import Fraction
+from functools import reduce
+from operator import mul
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -202,11 +206,21 @@ def merchant_success_rate_drops(spark: SparkSession, folder: str, min_attempts:
                                 share: float = 0.5) -> DataFrame:
     """Minutes with at least ``min_attempts`` attempts where a watched merchant's success rate
     is below ``share`` of its own usual rate, that over all its minutes together."""
-    rates = merchant_success_rates(spark, folder)
-    usual = rates.groupBy("merchant_id").agg((F.sum("successes") / F.sum("attempts")).alias("usual_rate"))
-    return (rates.filter(F.col("attempts") >= min_attempts).join(usual, "merchant_id")
-            .filter(F.col("success_rate") < share * F.col("usual_rate"))
-            .select("window", "merchant_id", "attempts", "successes", "success_rate", "usual_rate"))
+    return rate_drops(merchant_success_rates(spark, folder), min_attempts, share)
+
+
+def rate_drops(rates: DataFrame, min_attempts: int, share: float) -> DataFrame:
+    """The drops among per-minute rates. Both sides are compared as whole numbers, so that no
+    rounding decides a minute that lies exactly on the edge."""
+    part, whole = Fraction(str(share)).as_integer_ratio()
+    usual = rates.groupBy("merchant_id").agg(F.sum("successes").alias("_s"), F.sum("attempts").alias("_a"))
+
+    def product(number: int, *columns: str):
+        return reduce(mul, [F.col(name).cast("decimal(12,0)") for name in columns], F.lit(number).cast("decimal(12,0)"))
+
+    below = product(whole, "successes", "_a") < product(part, "_s", "attempts")
+    return (rates.filter(F.col("attempts") >= min_attempts).join(usual, "merchant_id").filter(below)
+            .select("window", "merchant_id", "attempts", "successes", "success_rate", (F.col("_s") / F.col("_a")).alias("usual_rate")))
 
 
 def order_amounts_per_bank(spark: SparkSession, folder: str) -> DataFrame:
