@@ -52,6 +52,8 @@ def place(letter: str) -> tuple[str, int] | None:
 # What stands before a secret and stays: a key word with its sign and an opening quote, or nothing before an access key.
 # Tokens often end a quoted address, so a quote ends them.
 SECRET_KEY = r"(?i:password|(?P<bare>token)|api[ _-]?key)[\"']?[ \t]*[=:]+>?[ \t]*[\"']?(?=\S*[^\W_])|\b(?=AKIA[0-9A-Z]{16}\b)"
+# Signs that belong to the letter before them, and scripts whose vowels are such signs.
+LETTER = r"(?:[^\W\d_]|[\u0300-\u036f\u0591-\u05c7\u0610-\u065f\u0900-\u0963\u0971-\u0dff\u0e00-\u109f\u1780-\u17d3])"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"AKIA[0-9A-Z]{16}\b|(?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')|(?(bare)[^\s\"]+|\S+)",
@@ -61,7 +63,7 @@ PATTERNS = {
     "phone": r"(?<![\w+])\+?(?:\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]?\d{4}(?!\w)",
     "ssn": r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
     "name": r"(?:(?<=\bMr )|(?<=\bMr\. )|(?<=\bMrs )|(?<=\bMrs\. )|(?<=\bMs\. )|(?<=\bDr\. )|(?<=\bHerr )|(?<=\bFrau )|(?<=\bSeñor )"
-            r"|(?<=\bSeñora )|(?<=\bMadame )|(?<=\bMonsieur ))[^\W\d_a-z][^\W\d_]+(?: [^\W\d_a-z][^\W\d_]+)?",
+            r"|(?<=\bSeñora )|(?<=\bMadame )|(?<=\bMonsieur ))[^\W\d_a-z]" + LETTER + r"+(?: [^\W\d_a-z]" + LETTER + "+)?",
 }
 ENTITY = re.compile("|".join((f"(?:{SECRET_KEY})" if kind == "secret" else "") + f"(?P<{kind}>{pattern})"
                              for kind, pattern in PATTERNS.items()))
