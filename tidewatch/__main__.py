@@ -12,7 +12,7 @@ import sys
 
 from tidewatch.plans import logs, orders, pages, people, streams, text, watchdesk
 
-PLAN_MODULES = (orders, logs, text, people, pages, streams)
+PLAN_MODULES = (orders, logs, text, people, pages, streams, watchdesk)
 
 
 def jobs() -> dict:
