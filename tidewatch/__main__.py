@@ -10,9 +10,9 @@ import argparse
 import inspect
 import sys
 
-from tidewatch.plans import logs, orders, pages, people, streams, text, watchdesk
+from tidewatch.plans import inquiries, logs, orders, pages, people, streams, text, watchdesk
 
-PLAN_MODULES = (orders, logs, text, people, pages, streams, watchdesk)
+PLAN_MODULES = (orders, logs, text, people, pages, streams, watchdesk, inquiries)
 
 
 def jobs() -> dict:

@@ -120,3 +120,20 @@ def watch_status(snapshots: DataFrame, watches: DataFrame) -> DataFrame:
     return (base.join(latest, "watch_id", "left")
             .select("watch_id", "url", "keyword", "_l.last_snapshot_id", "_l.last_fetched_at",
                     "_l.http_status", "_l.matched"))
+
+
+def notices(snapshots: DataFrame, watches: DataFrame) -> DataFrame:
+    """Each different line of a watched page that holds the watch's keyword, with the snapshot that first carried it.
+
+    Returns watch_id, notice, url, keyword, snapshot_id, first_seen and snapshots, the number of
+    snapshots with the line. Spaces, tabs and carriage returns at a line's ends don't count. On a
+    stream, the state remembers every notice, so one that comes back isn't new.
+    """
+    w = watches.select("watch_id", F.col("url").alias("_wurl"), "keyword")
+    lines = F.transform(F.split(utf8_text(F.col("body")), "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
+    found = F.array_distinct(F.filter(lines, lambda line: line.contains(F.col("keyword"))))
+    carried = (snapshots.join(w, snapshots["url"] == F.col("_wurl"))
+               .select("watch_id", "url", "keyword", "snapshot_id", "fetched_at", F.explode(found).alias("notice")))
+    return (carried.groupBy("watch_id", "notice", "url", "keyword")
+            .agg(F.min(F.struct("fetched_at", "snapshot_id")).alias("_first"), F.count("*").alias("snapshots"))
+            .select("watch_id", "notice", "url", "keyword", "_first.snapshot_id", F.col("_first.fetched_at").alias("first_seen"), "snapshots"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.operators.pages import previous_in_order
@@ -140,3 +142,22 @@ def join_history(events: DataFrame, history: DataFrame, at: str = "kafka_ts",
             & (F.col("valid_from").isNull() | (F.col("valid_from") <= t))
             & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
     return events.join(watched, cond, "inner").drop("_wm", "valid_from", "valid_to")
+
+
+def audit(watch: DataFrame, events: DataFrame) -> DataFrame:
+    """Each watch-list row with the orders that it matches and those that it misses through spelling alone.
+
+    Returns id, org_type, merchant_id, events, last_event and missed_events: the events whose
+    merchant_id differs only in spaces at its ends or in the case of A to Z. A row without a
+    merchant_id matches nothing. Events are counted per spelling before any join.
+    """
+    def plain(name: str) -> Column:
+        return F.translate(F.trim(name), ascii_uppercase, ascii_lowercase)
+
+    exact = materialize(events.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id")
+                        .agg(F.count("*").alias("events"), F.max("trade_time").alias("last_event")))
+    alike = exact.groupBy(plain("merchant_id").alias("_plain")).agg(F.sum("events").alias("_alike"))
+    rows = watch.select("id", "org_type", "merchant_id", plain("merchant_id").alias("_plain"))
+    n = F.coalesce("events", F.lit(0))
+    return (rows.join(exact, "merchant_id", "left").join(alike, "_plain", "left")
+            .select("id", "org_type", "merchant_id", n.alias("events"), "last_event", (F.coalesce("_alike", F.lit(0)) - n).alias("missed_events")))
