@@ -1,10 +1,12 @@
 """Pieces put together again give every document's tokens."""
 
+import base64
 import os
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from tidewatch.llm import packing
@@ -63,3 +65,10 @@ def test_round_trip(documents, odd_rows):
 
 def test_empty(documents):
     assert packing.pack(documents([]), PATH).count() == 0
+
+
+def test_refuses_a_vocabulary_beyond_16_bits(documents, tmp_path):
+    path = tmp_path / "large"
+    path.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(b"%d" % k), k) for k in range(1 << 16)))
+    with pytest.raises(ValueError, match="too many tokens"):
+        packing.pack(documents([(1, "a")]), str(path))

@@ -1,5 +1,6 @@
 """Repeated passages against a plain scan of all windows."""
 
+import numpy as np
 import pytest
 
 from texts import prose
@@ -37,3 +38,9 @@ def test_against_plain_scan(documents, odd_rows, monkeypatch, chunk):
 
 def test_empty(documents):
     assert substrings.remove_repeats(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("chunks", [1, 1000, 1 << 40])
+def test_keys_differ_however_large_the_corpus(chunks):
+    keys, _ = substrings.Chunk([prose(1, 300)]).blocks(substrings.bucket_bits(chunks))
+    assert len(np.unique(keys)) > 200

@@ -81,10 +81,14 @@ def token_ids(text: str, vocabulary: bytes) -> np.ndarray:
 def tokenize(docs: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, part, start, ids): each document's ids and end mark, and its offset in its partition's stream.
 
-    The ids are kept as 16-bit integers, which hold vocabularies of up to 65,536 tokens.
+    The ids are kept as 16-bit integers, which hold vocabularies of up to 65,536 tokens;
+    larger ones raise a ValueError.
     """
     with open(vocabulary, "rb") as file:
-        tokens = docs.sparkSession.sparkContext.broadcast(file.read())
+        content = file.read()
+    if len(content.splitlines()) >= 1 << 16:  # one id more is the end-of-text token's
+        raise ValueError(f"{vocabulary} has too many tokens for 16-bit ids")
+    tokens = docs.sparkSession.sparkContext.broadcast(content)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, part, offset = tokens.value, TaskContext.get().partitionId(), 0

@@ -209,6 +209,11 @@ def _cut(bits: int):
     return cut
 
 
+def bucket_bits(chunks: int) -> int:
+    """How many leading bits of a hash name its bucket: about one bucket a chunk, as far as the hash has bits."""
+    return min(max(1, int(chunks).bit_length()), 64 - int(REST))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, text, n_words, n_removed): the words that no earlier document has in a run of thirteen.
 
@@ -218,7 +223,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = size // CHUNK + 1
-    bits = max(1, int(chunks).bit_length())
+    bits = bucket_bits(chunks)
     rows = docs.select(F.pmod(F.xxhash64("doc_id", text_hash()), F.lit(chunks)).alias("chunk"),
                        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
                        F.col("doc_id").isNotNull().alias("known"), "text")

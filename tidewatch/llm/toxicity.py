@@ -130,7 +130,7 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 60) -> Field:
             if any(tags):
                 chains.append(chain)
                 labels.append(tags)
-            elif not label and begin < 4 * CHAIN:
+            elif not label:
                 clean.append(chain)
     if not chains:
         return model
