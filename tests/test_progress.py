@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import functions as F
 
 from tidewatch.operators.windows import count_by_dimension
@@ -34,6 +35,34 @@ def test_drops_of_a_scripted_stream(spark, tmp_path):
     assert found == [(0, 2, 0), (1, 1, 0), (2, 4, 2), (3, 2, 1)]
 
 
+def test_state_follows_the_size_of_a_micro_batch(spark, tmp_path, monkeypatch):
+    # Invented orders of one merchant over three half-hours; the last brings one of a closed minute.
+    seconds = [(10, 10), (600, 600), (1900, 1900), (3700, 3700), (20, 3710)]
+    value = F.to_json(F.struct(F.lit("m").alias("merchant_id"), F.lit("1").alias("state"),
+                               F.date_format("traded", "yyyy-MM-dd HH:mm:ss").alias("trade_time"))).cast("binary")
+    messages = spark.createDataFrame([(k, *(START + timedelta(seconds=s) for s in when)) for k, when in enumerate(seconds)],
+                                     "kafka_offset long, traded timestamp, kafka_ts timestamp").coalesce(1)
+    messages.select("kafka_offset", F.lit(0).alias("kafka_partition"), "kafka_ts", value.alias("value")).write.parquet(f"{tmp_path}/order_messages.parquet")
+    spark.createDataFrame([(1, "1", "m")], "id long, org_type string, merchant_id string").write.parquet(f"{tmp_path}/watch_merchants.parquet")
+    monkeypatch.setattr(watchdesk, "run_folder", lambda *_: f"{tmp_path}/run")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "30")  # as for a large table
+    try:
+        drops = watchdesk.merchant_order_drops_per_batch(spark, str(tmp_path)).orderBy("batch_id").collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [(r["input_rows"], r["dropped_rows"]) for r in drops if r["input_rows"]] == [(2, 0), (1, 0), (2, 1)]
+    assert [r["numPartitions"] for r in spark.read.format("state-metadata").load(f"{tmp_path}/run/checkpoint").collect()] == [4]
+
+
+def test_several_tasks_share_a_large_part(spark, tmp_path):
+    frame = spark.range(200_000, numPartitions=1).select(F.lit(START).alias("arrived"), F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    assert progress.in_arrival_order(frame, "arrived", f"{tmp_path}/parts") == 1
+    (file,) = tmp_path.glob("parts/*/*.parquet")
+    assert ParquetFile(file).metadata.num_row_groups > 2
+
+
 def test_published_and_open_windows_are_all_counts(spark, tmp_path):
     drops, counts = counted(spark, [(m, 40 * k, 40 * k) for k in range(200) for m in "ab"], tmp_path)
     assert drops.agg(F.sum("dropped_rows")).first()[0] == 0
